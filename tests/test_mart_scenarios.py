@@ -160,3 +160,17 @@ def test_write_partitioned_layout(spark, database, tmp_path):
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {target}").collect()]
     assert "pickup_month=201509/pickup_date=2015-09-02" in parts
     assert spark.table(target).where("pickup_month = 201508").count() == 1
+
+
+def test_overwrite_keeps_other_days_of_a_table_without_the_option(spark, database):
+    table = f"{database}.plain"
+    spark.sql(
+        f"CREATE TABLE {table} (pickup_ntaname STRING, trip_count BIGINT, passenger_count BIGINT, "
+        "avg_distance DOUBLE, avg_fare_amount DOUBLE, avg_tip_amount DOUBLE, avg_total_amount DOUBLE, "
+        "avg_duration_minutes DOUBLE, processed_at TIMESTAMP, pickup_month INT, pickup_date DATE) "
+        "USING parquet PARTITIONED BY (pickup_month, pickup_date)"
+    )
+    trips = trips_frame(spark)
+    refresh.refresh(spark, trips, table, LOADED)
+    refresh.refresh(spark, trips, table, Period.single_day("2015-09-02"))
+    assert _totals(spark, table) == Totals(7, 9)

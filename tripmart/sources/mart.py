@@ -80,14 +80,33 @@ def read_period(spark: SparkSession, table: str, period: Period) -> DataFrame:
     return read_mart(spark, table).where(day.between(F.lit(period.first), F.lit(period.last)))
 
 
+def _in_table_order(df: DataFrame, table: str) -> DataFrame:
+    """``insertInto`` matches columns by position: follow the table's own order."""
+    return df.select(df.sparkSession.table(table).columns)
+
+
 def append_rows(df: DataFrame, table: str, n_writers: int | None = None) -> None:
     """Append summary rows without deleting anything; keys may then repeat."""
-    layout_by_day(df, n_writers).write.insertInto(table, overwrite=False)
+    _in_table_order(layout_by_day(df, n_writers), table).write.insertInto(table, overwrite=False)
 
 
 def overwrite_days(df: DataFrame, table: str, n_writers: int | None = None) -> None:
-    """Replace exactly the day partitions that ``df`` has rows for."""
-    layout_by_day(df, n_writers).write.insertInto(table, overwrite=True)
+    """Replace exactly the day partitions that ``df`` has rows for.
+
+    Dynamic partition overwrite is also forced for the statement itself, so
+    a table created without the option can never lose its other days.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        _in_table_order(layout_by_day(df, n_writers), table).write.insertInto(table, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def drop_days(spark: SparkSession, table: str, days: Iterable[dt.date]) -> None:
