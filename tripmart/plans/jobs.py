@@ -158,3 +158,8 @@ def period_has_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each accepted refresh request, whether its period holds a valid trip."""
     resolved = requests.resolve_requests(_requests(spark, tables_dir))
     return requests.period_has_trips(_trips(spark, tables_dir), resolved)
+
+
+def refresh_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What applying each refresh request in order does: rejected, failed_empty or refreshed."""
+    return requests.request_outcomes(_trips(spark, tables_dir), _requests(spark, tables_dir))
