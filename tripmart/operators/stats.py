@@ -11,6 +11,7 @@ and group.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tripmart.functions.trips import (
     is_valid_trip,
     month_key,
     pickup_in_period,
+    pickup_on_days,
     utc_day,
 )
 from tripmart.period import Period
@@ -62,22 +64,32 @@ def summarize(valid: DataFrame, keys: list[Column]) -> DataFrame:
     return valid.groupBy(*keys).agg(*summary_measures())
 
 
-def daily_trip_stats(
-    trips: DataFrame, period: Period, processed_at: dt.datetime | None = None
-) -> DataFrame:
-    """One summary row per observed (pickup day, pickup zone) of the period.
+def summarize_days(trips: DataFrame, pickup_filter: Column, processed_at: dt.datetime | None = None) -> DataFrame:
+    """The daily summary of the valid trips whose pickup passes ``pickup_filter``.
 
     ``processed_at`` stamps every row of the run with one instant; by default
     the instant the plan is built.
     """
     at = processed_at if processed_at is not None else run_instant()
-    stats = summarize(
-        valid_trips(trips, period),
-        [utc_day("pickup_datetime").alias("pickup_date"), F.col("pickup_ntaname")],
-    )
+    valid = trips.select(SUMMARY_TRIP_COLUMNS).where(pickup_filter & is_valid_trip())
+    stats = summarize(valid, [utc_day("pickup_datetime").alias("pickup_date"), F.col("pickup_ntaname")])
     return stats.withColumn("processed_at", F.lit(at).cast("timestamp")).select(SUMMARY_COLUMNS)
 
 
+def daily_trip_stats(
+    trips: DataFrame, period: Period, processed_at: dt.datetime | None = None
+) -> DataFrame:
+    """One summary row per observed (pickup day, pickup zone) of the period."""
+    return summarize_days(trips, pickup_in_period(period), processed_at)
+
+
+def daily_trip_stats_on_days(
+    trips: DataFrame, days: Iterable[dt.date], processed_at: dt.datetime | None = None
+) -> DataFrame:
+    """The daily summary restricted to a set of days, not necessarily consecutive."""
+    return summarize_days(trips, pickup_on_days(days), processed_at)
+
+
 def daily_city_totals(trips: DataFrame, period: Period) -> DataFrame:
     """City-wide summary per day over all zones; means are over trips."""
     return summarize(valid_trips(trips, period), [utc_day("pickup_datetime").alias("pickup_date")])
