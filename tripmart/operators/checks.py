@@ -117,3 +117,42 @@ def materialized(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DI
         yield df
     finally:
         df.unpersist()
+
+
+def reconcile_by_day(computed: DataFrame, stored: DataFrame, period: Period) -> DataFrame:
+    """Control totals per day of the period: computed against stored, with ``ok``.
+
+    Every calendar day of the period appears, so a day missing on one side
+    or on both shows zeros.  The computed summary, the stored rows and the
+    calendar are stacked and folded by day; both sides hold at most a few
+    rows per day, so no join is needed.
+    """
+    day = F.col("pickup_date")
+    in_period = day.between(F.lit(period.first), F.lit(period.last))
+
+    def side(frame: DataFrame, name: str) -> DataFrame:
+        return frame.where(in_period).groupBy("pickup_date").agg(
+            F.lit(name).alias("side"),
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum("trip_count"), F.lit(0)).alias("trips"),
+        )
+
+    calendar = computed.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(period.first), F.lit(period.last), F.expr("INTERVAL 1 DAY"))).alias("pickup_date"),
+        F.lit("calendar").alias("side"),
+        F.lit(0).cast("long").alias("rows"),
+        F.lit(0).cast("long").alias("trips"),
+    )
+    stacked = side(computed, "expected").unionByName(side(stored, "stored")).unionByName(calendar)
+
+    def total(which: str, c: str):
+        return F.coalesce(F.sum(F.when(F.col("side") == which, F.col(c))), F.lit(0)).cast("long")
+
+    folded = stacked.groupBy("pickup_date").agg(
+        total("expected", "rows").alias("expected_rows"),
+        total("expected", "trips").alias("expected_trips"),
+        total("stored", "rows").alias("stored_rows"),
+        total("stored", "trips").alias("stored_trips"),
+    )
+    ok = (F.col("expected_rows") == F.col("stored_rows")) & (F.col("expected_trips") == F.col("stored_trips"))
+    return folded.withColumn("ok", ok)

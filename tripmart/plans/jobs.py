@@ -163,3 +163,10 @@ def period_has_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What applying each refresh request in order does: rejected, failed_empty or refreshed."""
     return requests.request_outcomes(_trips(spark, tables_dir), _requests(spark, tables_dir))
+
+
+def daily_reconciliation(spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST) -> DataFrame:
+    """Computed against stored control totals for every day of a period."""
+    period = Period(first_date, last_date)
+    computed = stats.daily_trip_stats(_trips(spark, tables_dir), period)
+    return checks.reconcile_by_day(computed, _stored(spark, tables_dir), period)
