@@ -174,3 +174,21 @@ def test_overwrite_keeps_other_days_of_a_table_without_the_option(spark, databas
     refresh.refresh(spark, trips, table, LOADED)
     refresh.refresh(spark, trips, table, Period.single_day("2015-09-02"))
     assert _totals(spark, table) == Totals(7, 9)
+
+
+def test_rows_between_scattered_days_are_rejected(spark, database):
+    table = _table(spark, database)
+    before = _content(spark, table)
+    new_rows = daily_trip_stats(trips_frame(spark), Period("2015-09-01", "2015-09-03"))
+    days = [dt.date(2015, 9, 1), dt.date(2015, 9, 3)]
+    with pytest.raises(ValueError, match="^3 new rows are dated outside"):
+        refresh.replace_with_checks(spark, table, new_rows, days, False, "two days")
+    assert _content(spark, table) == before
+
+
+def test_refresh_scattered_days(spark, database):
+    table = _table(spark, database)
+    rows = _without(EDGE_ROWS, lambda r: r[1].startswith("2015-09-01") or r[1].startswith("2015-09-03"))
+    result = refresh.refresh_days(spark, trips_frame(spark, rows), table, [dt.date(2015, 9, 1), dt.date(2015, 9, 3)])
+    assert result.computed == result.stored == Totals(0, 0)
+    assert _totals(spark, table) == Totals(4, 5)
