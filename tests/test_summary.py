@@ -109,3 +109,22 @@ def test_rollups_recombine_to_daily_totals(spark):
     city = {r.pickup_date: r.trip_count for r in stats.daily_city_totals(trips, period).collect()}
     daily = stats.daily_trip_stats(trips, period).groupBy("pickup_date").agg(F.sum("trip_count").alias("n"))
     assert city == {r.pickup_date: r.n for r in daily.collect()}
+
+
+def test_day_partitioned_trips_prune_whole_days(spark, sf01, tmp_path):
+    import os
+
+    from tripmart.sources.parquet import read_trips, read_trips_by_day, write_trips_by_day
+
+    flat = read_trips(spark, os.path.join(sf01, "trips.parquet"))
+    path = str(tmp_path / "by_day")
+    write_trips_by_day(flat, path)
+    by_day = read_trips_by_day(spark, path)
+    assert by_day.count() == flat.count()
+    week = Period("2015-09-01", "2015-09-07")
+    at = dt.datetime(2015, 9, 8, tzinfo=dt.timezone.utc)
+    pruned = stats.daily_trip_stats(by_day, week, processed_at=at)
+    assert sorted(map(repr, pruned.collect())) == sorted(map(repr, stats.daily_trip_stats(flat, week, processed_at=at).collect()))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_day" in plan
+    assert stats.valid_trips(by_day, week).count() == stats.valid_trips(flat, week).count()

@@ -93,6 +93,11 @@ def pickup_in_period(period: Period, ts: str | Column = PICKUP) -> Column:
     return (c >= F.lit(period.start_instant)) & (c < F.lit(period.end_instant))
 
 
+def day_partitions_in_period(period: Period, day_col: str = "pickup_day") -> Column:
+    """The same test on a day partition column, which prunes whole partitions."""
+    return F.col(day_col).between(F.lit(period.first), F.lit(period.last))
+
+
 def day_runs(days) -> list[tuple]:
     """Group days into maximal runs of consecutive days, as (first, last) pairs."""
     runs: list[list] = []
@@ -114,3 +119,11 @@ def pickup_on_days(days, ts: str | Column = PICKUP) -> Column:
     for first, last in day_runs(days):
         cond = cond | pickup_in_period(Period(first, last), ts)
     return cond
+
+
+def day_partitions_on_days(days, day_col: str = "pickup_day") -> Column:
+    """The pickup day partition is one of ``days``."""
+    cond = F.lit(False)
+    for first, last in day_runs(days):
+        cond = cond | day_partitions_in_period(Period(first, last), day_col)
+    return cond

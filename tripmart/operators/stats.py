@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.measures import MEASURE_COLUMNS, summary_measures
 from tripmart.functions.trips import (
+    day_partitions_in_period,
+    day_partitions_on_days,
     duration_minutes,
     is_valid_trip,
     month_key,
@@ -26,7 +28,7 @@ from tripmart.functions.trips import (
     utc_day,
 )
 from tripmart.period import Period
-from tripmart.sources.parquet import SUMMARY_COLUMNS, SUMMARY_TRIP_COLUMNS
+from tripmart.sources.parquet import SUMMARY_COLUMNS, SUMMARY_TRIP_COLUMNS, TRIP_DAY_COLUMN
 
 
 def run_instant() -> dt.datetime:
@@ -38,12 +40,29 @@ def run_instant() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
+def _by_day_partitions(trips: DataFrame, prune) -> DataFrame:
+    """Prune day partitions first when trips are laid out by pickup day."""
+    return trips.where(prune(TRIP_DAY_COLUMN)) if TRIP_DAY_COLUMN in trips.columns else trips
+
+
+def trips_in_period(trips: DataFrame, period: Period) -> DataFrame:
+    """Trip rows picked up in the period: day partitions pruned, then pickup times pushed down."""
+    return _by_day_partitions(trips, lambda c: day_partitions_in_period(period, c)).where(pickup_in_period(period))
+
+
+def trips_on_days(trips: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """Trip rows picked up on one of ``days``, pruned the same way."""
+    days = list(days)
+    return _by_day_partitions(trips, lambda c: day_partitions_on_days(days, c)).where(pickup_on_days(days))
+
+
 def valid_trips(trips: DataFrame, period: Period) -> DataFrame:
     """Valid trips whose pickup day lies in the period, as the nine summary columns.
 
     Values are unchanged; repeated rows stay.  The dropoff may fall after the
     period, and a trip crossing midnight belongs to its pickup day.
     """
+    trips = _by_day_partitions(trips, lambda c: day_partitions_in_period(period, c))
     return trips.select(SUMMARY_TRIP_COLUMNS).where(pickup_in_period(period) & is_valid_trip())
 
 
@@ -72,7 +91,10 @@ def summarize_days(trips: DataFrame, pickup_filter: Column, processed_at: dt.dat
     """
     at = processed_at if processed_at is not None else run_instant()
     valid = trips.select(SUMMARY_TRIP_COLUMNS).where(pickup_filter & is_valid_trip())
-    stats = summarize(valid, [utc_day("pickup_datetime").alias("pickup_date"), F.col("pickup_ntaname")])
+    return _stamp(summarize(valid, [utc_day("pickup_datetime").alias("pickup_date"), F.col("pickup_ntaname")]), at)
+
+
+def _stamp(stats: DataFrame, at: dt.datetime) -> DataFrame:
     return stats.withColumn("processed_at", F.lit(at).cast("timestamp")).select(SUMMARY_COLUMNS)
 
 
@@ -80,6 +102,7 @@ def daily_trip_stats(
     trips: DataFrame, period: Period, processed_at: dt.datetime | None = None
 ) -> DataFrame:
     """One summary row per observed (pickup day, pickup zone) of the period."""
+    trips = _by_day_partitions(trips, lambda c: day_partitions_in_period(period, c))
     return summarize_days(trips, pickup_in_period(period), processed_at)
 
 
@@ -87,6 +110,8 @@ def daily_trip_stats_on_days(
     trips: DataFrame, days: Iterable[dt.date], processed_at: dt.datetime | None = None
 ) -> DataFrame:
     """The daily summary restricted to a set of days, not necessarily consecutive."""
+    days = list(days)
+    trips = _by_day_partitions(trips, lambda c: day_partitions_on_days(days, c))
     return summarize_days(trips, pickup_on_days(days), processed_at)
 
 
@@ -108,8 +133,6 @@ def zone_period_stats(trips: DataFrame, period: Period) -> DataFrame:
 
 def daily_dropoff_zone_stats(trips: DataFrame, period: Period) -> DataFrame:
     """The daily summary keyed by dropoff zone, still bucketed by pickup day."""
-    valid = trips.select(SUMMARY_TRIP_COLUMNS + ["dropoff_ntaname"]).where(
-        pickup_in_period(period) & is_valid_trip()
-    )
+    valid = trips_in_period(trips, period).select(SUMMARY_TRIP_COLUMNS + ["dropoff_ntaname"]).where(is_valid_trip())
     keys = [utc_day("pickup_datetime").alias("pickup_date"), F.col("dropoff_ntaname")]
     return summarize(valid, keys).select("pickup_date", "dropoff_ntaname", *MEASURE_COLUMNS)

@@ -69,11 +69,42 @@ REFRESH_REQUESTS_SCHEMA = T.StructType(
 )
 
 
+# Partition column of the day-partitioned trip layout: the UTC pickup day.
+TRIP_DAY_COLUMN = "pickup_day"
+
+
+TRIPS_BY_DAY_SCHEMA = T.StructType(TRIPS_SCHEMA.fields + [T.StructField(TRIP_DAY_COLUMN, T.DateType())])
+
+
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Trip records from Parquet, with the declared column types."""
     return spark.read.schema(TRIPS_SCHEMA).parquet(path)
 
 
+def read_trips_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Trip records written by :func:`write_trips_by_day`, with their ``pickup_day`` column.
+
+    The summaries filter on that partition column too, so a period read
+    lists and opens only the period's day folders.
+    """
+    return spark.read.schema(TRIPS_BY_DAY_SCHEMA).parquet(path)
+
+
+def write_trips_by_day(trips: DataFrame, path: str) -> None:
+    """Lay trip records out by UTC pickup day, so period reads skip whole days.
+
+    Source feeds arrive in arrival order, and late rows widen every file's
+    pickup-time range, so a one-day read would otherwise touch weeks of row
+    groups.  Rows are rebalanced on the day: adaptive execution splits a day
+    that holds a large share of the rows into several files instead of one
+    task writing it all.
+    """
+    from tripmart.functions.trips import utc_day
+
+    by_day = trips.select(*TRIPS_SCHEMA.fieldNames()).withColumn(TRIP_DAY_COLUMN, utc_day("pickup_datetime"))
+    by_day.hint("rebalance", TRIP_DAY_COLUMN).write.mode("errorifexists").partitionBy(TRIP_DAY_COLUMN).parquet(path)
+
+
 def read_trip_stats(spark: SparkSession, path: str) -> DataFrame:
     """Summary rows stored as plain Parquet (an exported or earlier mart)."""
     return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
