@@ -1,11 +1,12 @@
 """The daily summary on hand-built rows with a known result."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import EDGE_ROWS, EDGE_SUMMARY, trips_frame, ts
+from tests.fixtures import EDGE_ROWS, EDGE_SUMMARY, trip_record, trips_frame, ts
 from tripmart.functions.measures import MEASURE_COLUMNS
 from tripmart.functions.trips import duration_minutes, utc_day
 from tripmart.operators import checks, stats
@@ -112,8 +113,6 @@ def test_rollups_recombine_to_daily_totals(spark):
 
 
 def test_day_partitioned_trips_prune_whole_days(spark, sf01, tmp_path):
-    import os
-
     from tripmart.sources.parquet import read_trips, read_trips_by_day, write_trips_by_day
 
     flat = read_trips(spark, os.path.join(sf01, "trips.parquet"))
@@ -128,3 +127,32 @@ def test_day_partitioned_trips_prune_whole_days(spark, sf01, tmp_path):
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_day" in plan
     assert stats.valid_trips(by_day, week).count() == stats.valid_trips(flat, week).count()
+
+
+def test_a_hot_day_is_split_over_several_writers(spark, tmp_path):
+    from tripmart.sources.parquet import TRIPS_SCHEMA, write_trips_by_day
+
+    hot = [trip_record((i, "2015-09-01 10:00:00", "2015-09-01 10:10:00", 1, 1.0, 5.0, 1.0, 6.0, "A")) for i in range(3000)]
+    rest = [
+        trip_record((10000 + i, f"2015-09-{2 + i % 20:02d} 10:00:00", f"2015-09-{2 + i % 20:02d} 10:10:00", 1, 1.0, 5.0, 1.0, 6.0, "A"))
+        for i in range(6000)
+    ]
+    trips = spark.createDataFrame(hot + rest, TRIPS_SCHEMA).repartition(8)
+    path = tmp_path / "by_day"
+    keys = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    spark.conf.set(keys[0], "4096")
+    spark.conf.set(keys[1], "1024")
+    try:
+        write_trips_by_day(trips, str(path))
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    hot_files = [f for f in os.listdir(path / "pickup_day=2015-09-01") if f.endswith(".parquet")]
+    assert len(hot_files) > 1
+    from tripmart.sources.parquet import read_trips_by_day
+
+    assert read_trips_by_day(spark, str(path)).count() == 9000
