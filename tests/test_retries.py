@@ -46,7 +46,8 @@ SCRIPT = textwrap.dedent(
 def test_refresh_survives_failed_attempts(sf001, tmp_path):
     script = tmp_path / "retry.py"
     script.write_text(SCRIPT)
-    env = dict(os.environ, PYTHONPATH=os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")]))
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join([root, os.environ.get("PYTHONPATH", "")]))
     out = subprocess.run(
         [sys.executable, str(script), os.path.join(sf001, "trips.parquet")],
         capture_output=True,
