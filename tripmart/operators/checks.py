@@ -106,7 +106,10 @@ def assert_reconciled(result: DataFrame) -> None:
 
 
 @contextmanager
-def materialized(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+def materialized(
+    df: DataFrame,
+    level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+) -> Iterator[DataFrame]:
     """Compute ``df`` once for several actions, and always release it.
 
     A lost cached block is recomputed from the plan's source, so ``df`` must

@@ -83,7 +83,11 @@ def summarize(valid: DataFrame, keys: list[Column]) -> DataFrame:
     return valid.groupBy(*keys).agg(*summary_measures())
 
 
-def summarize_days(trips: DataFrame, pickup_filter: Column, processed_at: dt.datetime | None = None) -> DataFrame:
+def summarize_days(
+    trips: DataFrame,
+    pickup_filter: Column,
+    processed_at: dt.datetime | None = None,
+) -> DataFrame:
     """The daily summary of the valid trips whose pickup passes ``pickup_filter``.
 
     ``processed_at`` stamps every row of the run with one instant; by default

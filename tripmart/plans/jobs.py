@@ -41,64 +41,119 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_refresh_requests(spark, os.path.join(tables_dir, "refresh_requests.parquet"))
 
 
-def daily_trip_stats(spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST) -> DataFrame:
+def daily_trip_stats(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = EXAMPLE_FIRST,
+    last_date: str = EXAMPLE_LAST,
+) -> DataFrame:
     """The daily summary of a period: one row per (pickup day, pickup zone)."""
     period = Period(first_date, last_date)
     return stats.daily_trip_stats(_trips(spark, tables_dir), period)
 
 
-def valid_trips(spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST) -> DataFrame:
+def valid_trips(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = EXAMPLE_FIRST,
+    last_date: str = EXAMPLE_LAST,
+) -> DataFrame:
     """The valid trips of a period, as the nine columns the summary reads."""
     period = Period(first_date, last_date)
     return stats.valid_trips(_trips(spark, tables_dir), period)
 
 
-def trip_durations(spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST) -> DataFrame:
+def trip_durations(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = EXAMPLE_FIRST,
+    last_date: str = EXAMPLE_LAST,
+) -> DataFrame:
     """Pickup day and minutes of each valid trip of a period."""
     period = Period(first_date, last_date)
     return stats.trip_durations(_trips(spark, tables_dir), period)
 
 
-def control_totals(spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST) -> DataFrame:
+def control_totals(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = EXAMPLE_FIRST,
+    last_date: str = EXAMPLE_LAST,
+) -> DataFrame:
     """Summary rows and trips behind them for a period, computed from trips."""
     period = Period(first_date, last_date)
     return checks.control_totals(stats.daily_trip_stats(_trips(spark, tables_dir), period))
 
 
-def stored_totals(spark: SparkSession, tables_dir: str, first_date: str = "2015-08-01", last_date: str = "2015-09-03") -> DataFrame:
+def stored_totals(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = "2015-08-01",
+    last_date: str = "2015-09-03",
+) -> DataFrame:
     """Summary rows and trips of a period as stored."""
     period = Period(first_date, last_date)
     return checks.stored_totals(_stored(spark, tables_dir), period)
 
 
-def reconcile_period(spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST) -> DataFrame:
+def reconcile_period(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = EXAMPLE_FIRST,
+    last_date: str = EXAMPLE_LAST,
+) -> DataFrame:
     """Computed against stored control totals of a period, with ``ok``."""
     period = Period(first_date, last_date)
     expected = checks.control_totals(stats.daily_trip_stats(_trips(spark, tables_dir), period))
     return checks.reconcile(expected, checks.stored_totals(_stored(spark, tables_dir), period))
 
 
-def daily_city_totals(spark: SparkSession, tables_dir: str, first_date: str = QUARTER_FIRST, last_date: str = QUARTER_LAST) -> DataFrame:
+def daily_city_totals(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = QUARTER_FIRST,
+    last_date: str = QUARTER_LAST,
+) -> DataFrame:
     """City-wide daily summary over all zones."""
     return stats.daily_city_totals(_trips(spark, tables_dir), Period(first_date, last_date))
 
 
-def monthly_zone_stats(spark: SparkSession, tables_dir: str, first_date: str = QUARTER_FIRST, last_date: str = QUARTER_LAST) -> DataFrame:
+def monthly_zone_stats(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = QUARTER_FIRST,
+    last_date: str = QUARTER_LAST,
+) -> DataFrame:
     """Monthly summary per pickup zone."""
     return stats.monthly_zone_stats(_trips(spark, tables_dir), Period(first_date, last_date))
 
 
-def zone_period_stats(spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST) -> DataFrame:
+def zone_period_stats(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = EXAMPLE_FIRST,
+    last_date: str = EXAMPLE_LAST,
+) -> DataFrame:
     """One summary row per pickup zone over the whole period."""
     return stats.zone_period_stats(_trips(spark, tables_dir), Period(first_date, last_date))
 
 
-def daily_dropoff_zone_stats(spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST) -> DataFrame:
+def daily_dropoff_zone_stats(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = EXAMPLE_FIRST,
+    last_date: str = EXAMPLE_LAST,
+) -> DataFrame:
     """Daily summary keyed by dropoff zone."""
     return stats.daily_dropoff_zone_stats(_trips(spark, tables_dir), Period(first_date, last_date))
 
 
-def approx_duration_percentiles(spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST) -> DataFrame:
+def approx_duration_percentiles(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = EXAMPLE_FIRST,
+    last_date: str = EXAMPLE_LAST,
+) -> DataFrame:
     """Approximate median and 90th percentile of trip minutes per (day, zone)."""
     return approx.approx_duration_percentiles(_trips(spark, tables_dir), Period(first_date, last_date))
 
@@ -143,7 +198,12 @@ def stale_mart_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.stale_days(_trips(spark, tables_dir), _stored(spark, tables_dir))
 
 
-def audit_trip_stats(spark: SparkSession, tables_dir: str, first_date: str = QUARTER_FIRST, last_date: str = "2015-09-03") -> DataFrame:
+def audit_trip_stats(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = QUARTER_FIRST,
+    last_date: str = "2015-09-03",
+) -> DataFrame:
     """Every stored key of a period classified against a fresh recomputation."""
     period = Period(first_date, last_date)
     return audit.audit_trip_stats(_trips(spark, tables_dir), _stored(spark, tables_dir), period)
@@ -165,7 +225,12 @@ def refresh_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.request_outcomes(_trips(spark, tables_dir), _requests(spark, tables_dir))
 
 
-def daily_reconciliation(spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST) -> DataFrame:
+def daily_reconciliation(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = EXAMPLE_FIRST,
+    last_date: str = EXAMPLE_LAST,
+) -> DataFrame:
     """Computed against stored control totals for every day of a period."""
     period = Period(first_date, last_date)
     computed = stats.daily_trip_stats(_trips(spark, tables_dir), period)
