@@ -24,3 +24,14 @@ def test_malformed_date_is_rejected(spark, database, tmp_path):
     trips_frame(spark).write.parquet(path)
     with pytest.raises(PeriodError):
         submit.main(["refresh", "--trips", path, "--table", f"{database}.t", "--first-date", "2015-13-01"])
+
+
+def test_report_from_the_command_line(spark, sf001, tmp_path):
+    out = str(tmp_path / "report")
+    args = ["report", "zone_period_stats", "--tables", sf001, "--out", out, "--first-date", "2015-09-01", "--last-date", "2015-09-02"]
+    assert submit.main(args) == 0
+    from tripmart.plans import jobs
+
+    assert spark.read.parquet(out).count() == jobs.zone_period_stats(spark, sf001, "2015-09-01", "2015-09-02").count()
+    with pytest.raises(SystemExit):
+        submit.main(["report", "trip_validity_counts", "--tables", sf001, "--out", str(tmp_path / "x"), "--first-date", "2015-09-01"])
