@@ -35,3 +35,13 @@ def test_report_from_the_command_line(spark, sf001, tmp_path):
     assert spark.read.parquet(out).count() == jobs.zone_period_stats(spark, sf001, "2015-09-01", "2015-09-02").count()
     with pytest.raises(SystemExit):
         submit.main(["report", "trip_validity_counts", "--tables", sf001, "--out", str(tmp_path / "x"), "--first-date", "2015-09-01"])
+
+
+def test_late_days_from_the_command_line(spark, database, tmp_path, capsys):
+    path = str(tmp_path / "trips")
+    trips_frame(spark).write.parquet(path)
+    table = f"{database}.trip_stats"
+    assert submit.main(["late-days", "--trips", path, "--table", table]) == 0
+    assert "refreshed 4 days: 7 rows, 9 trips" in capsys.readouterr().out
+    assert submit.main(["late-days", "--trips", path, "--table", table]) == 0
+    assert "nothing to refresh" in capsys.readouterr().out
