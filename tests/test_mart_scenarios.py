@@ -192,3 +192,30 @@ def test_refresh_scattered_days(spark, database):
     result = refresh.refresh_days(spark, trips_frame(spark, rows), table, [dt.date(2015, 9, 1), dt.date(2015, 9, 3)])
     assert result.computed == result.stored == Totals(0, 0)
     assert _totals(spark, table) == Totals(4, 5)
+
+
+def test_late_days_since_mark_equal_a_full_scan(spark, database):
+    from tests.fixtures import trip_record, ts
+    from tripmart.sources.parquet import TRIPS_SCHEMA
+
+    def frame(rows):
+        return spark.createDataFrame(rows, TRIPS_SCHEMA)
+
+    first = [trip_record(r, "2015-09-04 00:00:00") for r in EDGE_ROWS]
+    late = [
+        trip_record((30, "2015-09-01 09:00:00", "2015-09-01 09:30:00", 2, 2.0, 9.0, 1.0, 10.0, "B"), "2015-09-08 00:00:00"),
+        trip_record((31, "2015-09-05 09:00:00", "2015-09-05 09:30:00", 2, 2.0, 9.0, 1.0, 10.0, "C"), "2015-09-08 00:00:00"),
+        trip_record((32, "2015-09-02 09:00:00", "2015-09-02 09:00:00", 2, 2.0, 9.0, 1.0, 10.0, "A"), "2015-09-08 00:00:00"),
+    ]
+    marked, full = f"{database}.marked", f"{database}.full"
+    marks = f"{database}.marks"
+    runs = [(first, "2015-09-04 03:00:00"), (first + late, "2015-09-10 03:00:00"), (first + late, "2015-09-11 03:00:00")]
+    for rows, run_at in runs:
+        a = refresh.refresh_late_days_since_mark(spark, frame(rows), marked, marks, ts(run_at))
+        b = refresh.refresh_late_days(spark, frame(rows), full, ts(run_at))
+        assert (a is None) == (b is None)
+        if a is not None:
+            assert a.days == b.days and a.stored == b.stored
+        assert _content(spark, marked) == _content(spark, full)
+    assert b is None
+    assert spark.table(marks).count() == 2
