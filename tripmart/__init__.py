@@ -11,12 +11,14 @@ Subpackages:
 
 * ``tripmart.functions`` - column expressions (validity rules, UTC day,
   duration, month key, zone-name canonical form) and aggregate measures.
-* ``tripmart.sources`` - readers for the Parquet tables, the JDBC source and
-  sink, and the partitioned summary table.
+* ``tripmart.sources`` - readers for the Parquet tables (and a layout of
+  trips by pickup day), the JDBC source and sink, and the partitioned
+  summary table.
 * ``tripmart.operators`` - DataFrame transformations: summaries, rollups,
   control totals, data-quality reports, arrival lateness, request handling.
 * ``tripmart.plans`` - end-to-end jobs: refresh, scheduled and incremental
-  runs, backfills, JDBC refresh, and runnable jobs over a table folder.
+  runs, backfills, JDBC refresh, reports over a table folder, and the
+  command line (``python -m tripmart``).
 * ``tripmart.streaming`` - Structured Streaming versions of the summary.
 """
 
