@@ -95,9 +95,9 @@ def write_trips_by_day(trips: DataFrame, path: str) -> None:
 
     Source feeds arrive in arrival order, and late rows widen every file's
     pickup-time range, so a one-day read would otherwise touch weeks of row
-    groups.  Rows are rebalanced on the day: adaptive execution splits a day
-    that holds a large share of the rows into several files instead of one
-    task writing it all.
+    groups.  Rows are rebalanced on the day: adaptive execution (on by
+    default) splits a day that holds a large share of the rows into several
+    files instead of one task writing it all.
     """
     from tripmart.functions.trips import utc_day
 
