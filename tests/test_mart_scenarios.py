@@ -219,3 +219,17 @@ def test_late_days_since_mark_equal_a_full_scan(spark, database):
         assert _content(spark, marked) == _content(spark, full)
     assert b is None
     assert spark.table(marks).count() == 2
+
+
+def test_rerun_after_a_crash_mid_write_equals_one_clean_run(spark, database):
+    rows = _without(EDGE_ROWS, lambda r: r[1].startswith("2015-09-01"))
+    period = Period("2015-09-01", "2015-09-02")
+    crashed = _table(spark, database)
+    # The crashed run overwrote the days it had rows for, then died before dropping 2015-09-01.
+    mart.overwrite_days(daily_trip_stats(trips_frame(spark, rows), period), crashed)
+    assert dt.date(2015, 9, 1) in {r[0] for r in mart.read_mart(spark, crashed).select("pickup_date").collect()}
+    refresh.refresh(spark, trips_frame(spark, rows), crashed, period)
+    clean = f"{database}.clean"
+    refresh.refresh(spark, trips_frame(spark), clean, LOADED)
+    refresh.refresh(spark, trips_frame(spark, rows), clean, period)
+    assert _content(spark, crashed) == _content(spark, clean)
