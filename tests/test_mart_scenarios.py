@@ -233,3 +233,22 @@ def test_rerun_after_a_crash_mid_write_equals_one_clean_run(spark, database):
     refresh.refresh(spark, trips_frame(spark), clean, LOADED)
     refresh.refresh(spark, trips_frame(spark, rows), clean, period)
     assert _content(spark, crashed) == _content(spark, clean)
+
+
+def test_rows_are_ordered_by_zone_inside_each_file(spark, database, sf01):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tripmart.sources.parquet import read_trip_stats
+
+    target = f"{database}.layout"
+    mart.write_partitioned(spark, read_trip_stats(spark, os.path.join(sf01, "trip_stats.parquet")), target)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'Location'").first()[1]
+    files = glob.glob(location.replace("file:", "") + "/pickup_month=*/pickup_date=*/*.parquet")
+    assert len(files) == spark.table(target).select("pickup_date").distinct().count()
+    for f in files:
+        zones = pq.read_table(f, columns=["pickup_ntaname"]).column(0).to_pylist()
+        key = [(z is not None, z) for z in zones]
+        assert key == sorted(key), f
