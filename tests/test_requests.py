@@ -41,6 +41,7 @@ def test_hand_written_requests(spark):
         (9, "2015-09-03", "2015-09-01", (None, None, False)),
         (10, "yesterday", None, (None, None, False)),
         (11, "2016-02-29", "2016-03-01", (dt.date(2016, 2, 29), dt.date(2016, 3, 1), True)),
+        (12, "0000-01-01", "2015-09-01", (None, None, False)),
     ]
     ts = dt.datetime(2015, 9, 2, 8, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(i, ts, run, f, l) for i, f, l, _ in cases], REFRESH_REQUESTS_SCHEMA)

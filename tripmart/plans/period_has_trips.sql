@@ -3,9 +3,9 @@ WITH b AS (
   SELECT request_id, run_date - INTERVAL 1 DAY AS dflt,
          first_date IS NOT NULL AND first_date <> '' AS fg,
          last_date IS NOT NULL AND last_date <> '' AS lg,
-         CASE WHEN regexp_full_match(first_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         CASE WHEN regexp_full_match(first_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND first_date NOT LIKE '0000-%'
               THEN try_strptime(first_date, '%Y-%m-%d') END AS fd,
-         CASE WHEN regexp_full_match(last_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         CASE WHEN regexp_full_match(last_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND last_date NOT LIKE '0000-%'
               THEN try_strptime(last_date, '%Y-%m-%d') END AS ld
   FROM refresh_requests
 ), r AS (
