@@ -147,3 +147,30 @@ def test_audit_statuses(spark):
         (dt.date(2015, 9, 2), None): (1, 1, "differs"),
     }
 
+
+
+def test_reconcile_by_day_lists_every_calendar_day(spark):
+    from tripmart.operators.checks import reconcile_by_day
+
+    period = Period("2015-09-01", "2015-09-04")
+    computed = stats.daily_trip_stats(trips_frame(spark), period)
+
+    def row(day, zone, n):
+        return (day, zone, n, 1, 1.0, 1.0, 1.0, 1.0, 1.0, ts("2015-09-05 03:00:00"))
+
+    stored = _stored(
+        spark,
+        [
+            row(dt.date(2015, 9, 1), "A", 2),
+            row(dt.date(2015, 9, 1), "B", 1),
+            row(dt.date(2015, 9, 2), "A", 5),
+            row(dt.date(2015, 8, 31), "A", 1),
+        ],
+    )
+    got = {r.pickup_date: tuple(r)[1:] for r in reconcile_by_day(computed, stored, period).collect()}
+    assert got == {
+        dt.date(2015, 9, 1): (2, 3, 2, 3, True),
+        dt.date(2015, 9, 2): (3, 4, 1, 5, False),
+        dt.date(2015, 9, 3): (1, 1, 0, 0, False),
+        dt.date(2015, 9, 4): (0, 0, 0, 0, True),
+    }
