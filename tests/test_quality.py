@@ -174,3 +174,11 @@ def test_reconcile_by_day_lists_every_calendar_day(spark):
         dt.date(2015, 9, 3): (1, 1, 0, 0, False),
         dt.date(2015, 9, 4): (0, 0, 0, 0, True),
     }
+
+
+def test_quarantine_replaces_its_table(spark, database):
+    trips = trips_frame(spark)
+    table = f"{database}.invalid_trips"
+    first = quality.quarantine_invalid_trips(trips, table).count()
+    assert first == 5
+    assert quality.quarantine_invalid_trips(trips, table).count() == first
