@@ -252,3 +252,12 @@ def test_rows_are_ordered_by_zone_inside_each_file(spark, database, sf01):
         zones = pq.read_table(f, columns=["pickup_ntaname"]).column(0).to_pylist()
         key = [(z is not None, z) for z in zones]
         assert key == sorted(key), f
+
+
+def test_refresh_does_not_depend_on_input_partitioning(spark, database):
+    contents = []
+    for parts in (1, 3, 7):
+        table = f"{database}.p{parts}"
+        refresh.refresh(spark, trips_frame(spark, EDGE_ROWS * 2, partitions=parts), table, LOADED)
+        contents.append(_content(spark, table))
+    assert contents[0] == contents[1] == contents[2]
