@@ -45,3 +45,16 @@ def test_late_days_from_the_command_line(spark, database, tmp_path, capsys):
     assert "refreshed 4 days: 7 rows, 9 trips" in capsys.readouterr().out
     assert submit.main(["late-days", "--trips", path, "--table", table]) == 0
     assert "nothing to refresh" in capsys.readouterr().out
+
+
+def test_module_entry_lists_the_commands():
+    import os
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join([root, os.environ.get("PYTHONPATH", "")]))
+    out = subprocess.run([sys.executable, "-m", "tripmart", "--help"], capture_output=True, text=True, env=env, timeout=120)
+    assert out.returncode == 0
+    for command in ("refresh", "late-days", "report"):
+        assert command in out.stdout
