@@ -8,11 +8,11 @@ down to single letters.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST = 4
+_PUNCTUATION = str.maketrans(dict.fromkeys("0123456789.,;:!?()[]{}<>\"'«»„“”‘’¿¡-–—/\\|#*$%&=+_@~`^…", " "))
 
 
 @dataclass(frozen=True)
@@ -31,23 +32,23 @@ class LanguageModel:
     grams: dict[str, np.ndarray]
 
 
-def _log_frequencies(counts: DataFrame, unit: str, languages: list[str], most: int) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, np.ndarray]:
     """Smoothed log frequencies of the most frequent units; at most that many reach the driver."""
-    wide = counts.groupBy(unit).pivot("lang", languages).agg(F.sum("n")).fillna(0)
+    wide = counts.groupBy("unit").pivot("lang", languages).agg(F.sum("n")).fillna(0)
     total = sum((F.col(f"`{x}`") for x in languages), F.lit(0))
-    rows = wide.orderBy(total.desc(), unit).limit(most).toPandas()
+    rows = wide.orderBy(total.desc(), "unit").limit(most).toPandas()
     if rows.empty:
         return {}
     n = rows[languages].to_numpy(dtype=float) + 0.5
     logs = np.log(n / n.sum(axis=0))
-    return dict(zip(rows[unit], logs))
+    return dict(zip(rows["unit"], logs))
 
 
 def train(
     labelled: DataFrame,
     text: str = "text",
     lang: str = "lang",
-    sample_rows: int = 5_000,
+    sample_rows: int = 1_500,
     most_words: int = 50_000,
     most_grams: int = 100_000,
 ) -> LanguageModel:
@@ -62,56 +63,63 @@ def train(
     fraction = F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000)) / 1e6
     sample = rows.where(fraction < share)
     languages = sorted(r.lang for r in rows.groupBy("lang").count().collect())
-    letters = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
-    words = sample.select("lang", F.explode(letters).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
-    # Words are cut into n-grams of all lengths, once for each distinct word.
-    padded = F.concat(F.lit(" "), F.substring("word", 1, 40), F.lit(" "))
-    grams = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.least(F.length(padded), F.lit(42))),
-            lambda i: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(LONGEST), F.length(padded) - i + 1)),
-                lambda k: F.substring(padded, i, k),
-            ),
-        )
-    )
-    counted = words.select("lang", "n", F.explode(grams).alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    return LanguageModel(
-        languages,
-        _log_frequencies(words, "word", languages, most_words),
-        _log_frequencies(counted, "gram", languages, most_grams),
-    )
+    counted = sample.mapInPandas(_count_units, "lang string, kind string, unit string, n long")
+    units = counted.groupBy("lang", "kind", "unit").agg(F.sum("n").alias("n")).persist()
+    words = _log_frequencies(units.where("kind = 'word'"), languages, most_words)
+    grams = _log_frequencies(units.where("kind = 'gram'"), languages, most_grams)
+    units.unpersist()
+    return LanguageModel(languages, words, grams)
+
+
+def _count_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count the words of each language and the n-grams within them."""
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            words, grams = Counter(), Counter()
+            for text in texts:
+                words.update(w for w in _split(text) if any(map(str.isalpha, w)))
+            for word, n in words.items():
+                padded = f" {word} "
+                for size in range(1, LONGEST + 1):
+                    for at in range(len(padded) - size + 1):
+                        grams[padded[at : at + size]] += n
+            for kind, counts in (("word", words), ("gram", grams)):
+                yield pd.DataFrame({"lang": lang, "kind": kind, "unit": counts.keys(), "n": counts.values()})
+
+
+def _split(text: str) -> list[str]:
+    return text.lower().translate(_PUNCTUATION).split()
 
 
 class _Scorer:
-    """Scores words, remembering those of the batch at hand."""
+    """Scores texts against the model.  Known words are looked up; an automaton cuts the rest into n-grams."""
 
     def __init__(self, model: LanguageModel):
-        self.model = model
-        self.floor = np.full(len(model.languages), -math.log(1e7))
-        self.seen: dict[str, np.ndarray] = {}
-
-    def word(self, word: str) -> np.ndarray:
-        known = self.model.words.get(word)
-        if known is None:
-            known = self.seen.get(word)
-        if known is None:
-            known = self.seen[word] = self._by_letters(word)
-        return known
-
-    def _by_letters(self, word: str) -> np.ndarray:
-        padded, grams = f" {word[:200]} ", self.model.grams
-        found, at = [], 0
-        while at < len(padded):
-            for n in range(LONGEST, 0, -1):
-                score = grams.get(padded[at : at + n])
-                if score is not None:
-                    break
-            else:
-                n, score = 1, self.floor
-            found.append(score)
-            at += n
-        return np.mean(found, axis=0)
+        self.languages = model.languages
+        self.table = np.array([*model.words.values(), *model.grams.values()])
+        self.words = {w: i for i, w in enumerate(model.words)}
+        self.grams = ahocorasick.Automaton()
+        for row, gram in enumerate(model.grams, len(self.words)):
+            self.grams.add_word(gram, row)
+        if model.grams:
+            self.grams.make_automaton()
+
+    def judge(self, text: str | None) -> tuple[str, float]:
+        if not text or not self.languages or not any(map(str.isalpha, text)):
+            return UNKNOWN, 0.0
+        tokens = _split(text)
+        rows = [self.words.get(w) for w in tokens]
+        unseen = [w for w, row in zip(tokens, rows) if row is None]
+        known = [row for row in rows if row is not None]
+        total = self.table[known].sum(axis=0) if known else np.zeros(len(self.languages))
+        if unseen and len(self.grams):
+            # From each place the longest known n-gram.
+            cut = [row for _, row in self.grams.iter_long(f" {'  '.join(unseen)} ")]
+            if cut:
+                total = total + self.table[cut].mean(axis=0) * len(unseen)
+        mean = total / max(1, len(tokens))
+        best = int(np.argmax(mean))
+        return self.languages[best], float(1 / np.exp((mean - mean[best]) * min(len(tokens), 20)).sum())
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -126,28 +134,11 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
     fitted = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        languages = fitted.value.languages
+        scorer = _Scorer(fitted.value)
         for batch in texts:
-            scorer, out = _Scorer(fitted.value), []
-            for value in batch:
-                out.append(_judge_one(value, scorer, languages))
-            yield pd.DataFrame(out, columns=["lang", "score"])
+            yield pd.DataFrame([scorer.judge(t) for t in batch], columns=["lang", "score"])
 
     udf = F.pandas_udf(judge, "lang string, score double")
     kept = docs.drop("lang_pred", "score")
     judged = kept.withColumn("_judged", udf(F.col(text)))
     return judged.select(*kept.columns, F.col("_judged.lang").alias("lang_pred"), F.col("_judged.score").alias("score"))
-
-
-_PUNCTUATION = str.maketrans(dict.fromkeys("0123456789.,;:!?()[]{}<>\"'«»„“”‘’¿¡-–—/\\|#*$%&=+_@~`^…", " "))
-
-
-def _judge_one(value: str | None, scorer: _Scorer, languages: list[str]) -> tuple[str, float]:
-    counts = Counter(value.lower().translate(_PUNCTUATION).split()) if value else Counter()
-    words = [(w, n) for w, n in counts.items() if any(map(str.isalpha, w))]
-    if not words or not languages:
-        return UNKNOWN, 0.0
-    n = np.array([n for _, n in words], dtype=float)
-    mean = n @ np.array([scorer.word(w) for w, _ in words]) / n.sum()
-    best = int(np.argmax(mean))
-    return languages[best], float(1 / np.exp((mean - mean[best]) * min(n.sum(), 20)).sum())

@@ -74,7 +74,7 @@ def shingle_set(text: str | None, n: int, hashes: dict[bytes, int]) -> np.ndarra
     words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
     if not words:
         return np.empty(0, np.uint64)
-    w = np.array([hashes[x] for x in words], np.uint64)
+    w = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     n = min(n, len(w))
     total = np.full(len(w) - n + 1, n, np.uint64)
     for k in range(n):

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-BYTE_SCORE = -20.0
+# Bytes are used only where no piece fits.
+BYTE_SCORE, NEVER = -1e4, -math.inf
+# Words whose encoding a task remembers, to bound its memory.
+REMEMBERED = 500_000
 
 
 @dataclass(frozen=True)
@@ -75,28 +78,34 @@ class Encoder:
     def _best(self, unit: str) -> list[int]:
         # A literal mark for a space must not read as one; no piece holds the stand-in.
         marked = unit.replace(SPACE, "\0").replace(" ", SPACE)
-        best, back, done = [0.0] + [-math.inf] * len(unit), [(0, -1)] * (len(unit) + 1), 0
+        size = len(unit)
+        best, start, piece = [0.0] + [NEVER] * size, [0] * (size + 1), [-1] * (size + 1)
 
-        def reach(end: int) -> None:
-            for at in range(done, end):
-                score = best[at] + BYTE_SCORE * len(unit[at].encode())
-                if score > best[at + 1]:
-                    best[at + 1], back[at + 1] = score, (at, -1)
+        def spell(upto: int) -> None:
+            """Write letters that no piece has reached as bytes."""
+            for at in range(upto):
+                if best[at + 1] == NEVER:
+                    best[at + 1], start[at + 1] = best[at] + BYTE_SCORE, at
 
         for last, (length, number, score) in self.automaton.iter(marked):
-            if last > done:
-                reach(last)
-                done = last
-            total = best[last + 1 - length] + score
+            first = last + 1 - length
+            if best[first] == NEVER:
+                spell(first)
+            total = best[first] + score
             if total > best[last + 1]:
-                best[last + 1], back[last + 1] = total, (last + 1 - length, number)
-        reach(len(unit))
-        out, at = [], len(unit)
+                best[last + 1], start[last + 1], piece[last + 1] = total, first, number
+        if best[size] == NEVER:
+            spell(size)
+        out, at = [], size
         while at:
-            start, number = back[at]
-            out.append([number] if number >= 0 else [self.bytes[b] for b in unit[start].encode()])
-            at = start
-        return [n for part in reversed(out) for n in part]
+            number, at_first = piece[at], start[at]
+            if number >= 0:
+                out.append(number)
+            else:
+                out += [self.bytes[b] for b in reversed(unit[at_first].encode())]
+            at = at_first
+        out.reverse()
+        return out
 
 
 class Decoder:
@@ -118,8 +127,10 @@ def encode(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
 
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(shared.value)
+        known: dict[str, list[int]] = {}
         for batch in texts:
-            known: dict[str, list[int]] = {}
+            if len(known) > REMEMBERED:
+                known.clear()
             found = [None if t is None else np.array(encoder.encode(t, known) if t else [], np.int32) for t in batch]
             yield pd.Series(found, dtype=object)
 
