@@ -25,8 +25,6 @@ def duck(sql: str, tables_dir: str) -> list[tuple]:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -51,6 +49,8 @@ def _key(row):
 def _close(a, b, rel=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, float) and isinstance(b, float) and math.isnan(a):
+        return math.isnan(b)
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-12)
     return a == b

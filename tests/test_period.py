@@ -45,5 +45,5 @@ def test_reversed_period_is_rejected():
 def test_days_and_instants():
     p = Period("2015-08-31", "2015-09-01")
     assert p.days() == [dt.date(2015, 8, 31), dt.date(2015, 9, 1)]
-    assert p.end_instant - p.start_instant == dt.timedelta(days=2)
+    assert p.last_instant - p.start_instant == dt.timedelta(days=2, microseconds=-1)
     assert p.start_instant.tzinfo is dt.timezone.utc

@@ -86,11 +86,11 @@ def bad_times() -> Column:
 def pickup_in_period(period: Period, ts: str | Column = PICKUP) -> Column:
     """The pickup's UTC day lies in the period, both ends included.
 
-    Written as a half-open range of instants on the raw column so Catalyst
+    Written as a range of instants on the raw column so Catalyst
     pushes it into the scan (Parquet row-group statistics, JDBC WHERE).
     """
     c = _col(ts)
-    return (c >= F.lit(period.start_instant)) & (c < F.lit(period.end_instant))
+    return (c >= F.lit(period.start_instant)) & (c <= F.lit(period.last_instant))
 
 
 def day_partitions_in_period(period: Period, day_col: str = "pickup_day") -> Column:

@@ -37,7 +37,7 @@ def run_instant() -> dt.datetime:
     A literal, unlike ``current_timestamp()``, survives recomputation of lost
     partitions unchanged.
     """
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _by_day_partitions(trips: DataFrame, prune) -> DataFrame:
@@ -90,16 +90,16 @@ def summarize_days(
 ) -> DataFrame:
     """The daily summary of the valid trips whose pickup passes ``pickup_filter``.
 
-    ``processed_at`` stamps every row of the run with one instant; by default
-    the instant the plan is built.
+    ``processed_at`` stamps every row of the run with one instant.  By default
+    it is the instant at which the query runs, taken anew by each query.
     """
-    at = processed_at if processed_at is not None else run_instant()
+    at = F.current_timestamp() if processed_at is None else F.lit(processed_at)
     valid = trips.select(SUMMARY_TRIP_COLUMNS).where(pickup_filter & is_valid_trip())
     return _stamp(summarize(valid, [utc_day("pickup_datetime").alias("pickup_date"), F.col("pickup_ntaname")]), at)
 
 
-def _stamp(stats: DataFrame, at: dt.datetime) -> DataFrame:
-    return stats.withColumn("processed_at", F.lit(at).cast("timestamp")).select(SUMMARY_COLUMNS)
+def _stamp(stats: DataFrame, at: Column) -> DataFrame:
+    return stats.withColumn("processed_at", at.cast("timestamp")).select(SUMMARY_COLUMNS)
 
 
 def daily_trip_stats(

@@ -76,9 +76,9 @@ class Period:
         return dt.datetime.combine(self.first, dt.time(0), tzinfo=dt.timezone.utc)
 
     @property
-    def end_instant(self) -> dt.datetime:
-        """First instant after the period: midnight UTC after the last day."""
-        return self.start_instant + dt.timedelta(days=self.n_days)
+    def last_instant(self) -> dt.datetime:
+        """Last instant of the period, to the microsecond; the last day can be the last of the calendar."""
+        return dt.datetime.combine(self.last, dt.time.max, tzinfo=dt.timezone.utc)
 
     def __contains__(self, day: dt.date) -> bool:
         return self.first <= day <= self.last

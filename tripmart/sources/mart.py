@@ -70,7 +70,12 @@ def layout_by_day(df: DataFrame, n_writers: int | None = None) -> DataFrame:
 
 
 def read_mart(spark: SparkSession, table: str) -> DataFrame:
-    """Every stored summary row, in the summary's column order."""
+    """Every stored summary row, in the summary's column order.
+
+    The file listing is taken anew: a stream or another session may have
+    replaced files since this session last read the table.
+    """
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(SUMMARY_COLUMNS)
 
 
@@ -111,9 +116,11 @@ def overwrite_days(df: DataFrame, table: str, n_writers: int | None = None) -> N
 
 def drop_days(spark: SparkSession, table: str, days: Iterable[dt.date]) -> None:
     """Remove every stored row of the given days; absent days are ignored."""
+    present = {r[0].rpartition("pickup_date=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     specs = [
         f"PARTITION (pickup_month = {d.year * 100 + d.month}, pickup_date = DATE'{d.isoformat()}')"
         for d in sorted(set(days))
+        if d.isoformat() in present
     ]
     for i in range(0, len(specs), _DROP_BATCH):
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs[i:i + _DROP_BATCH])}")
