@@ -19,19 +19,24 @@ MEASURE_COLUMNS = [
 ]
 
 
-def summary_measures() -> list[Column]:
+def summary_measures(counted: Column | None = None) -> list[Column]:
     """Count, passenger sum and five unweighted means over the group's trips.
 
-    Rows count as often as they occur.  Sums and means skip NULLs and give
-    NULL when every input is NULL.  The duration mean averages whole seconds,
-    which sums exactly in any row order, and divides by 60 once.
+    Rows count as often as they occur; with ``counted``, only those for which
+    it is true.  Sums and means skip NULLs and give NULL when every input is
+    NULL.  The duration mean averages whole seconds, which sums exactly in any
+    row order, and divides by 60 once.
     """
+
+    def of(value: Column) -> Column:
+        return value if counted is None else F.when(counted, value)
+
     return [
-        F.count(F.lit(1)).cast("long").alias("trip_count"),
-        F.sum("passenger_count").cast("long").alias("passenger_count"),
-        F.avg("trip_distance").cast("double").alias("avg_distance"),
-        F.avg("fare_amount").cast("double").alias("avg_fare_amount"),
-        F.avg("tip_amount").cast("double").alias("avg_tip_amount"),
-        F.avg("total_amount").cast("double").alias("avg_total_amount"),
-        (F.avg(duration_seconds()) / F.lit(60.0)).cast("double").alias("avg_duration_minutes"),
+        F.count(of(F.lit(1))).cast("long").alias("trip_count"),
+        F.sum(of(F.col("passenger_count"))).cast("long").alias("passenger_count"),
+        F.avg(of(F.col("trip_distance"))).cast("double").alias("avg_distance"),
+        F.avg(of(F.col("fare_amount"))).cast("double").alias("avg_fare_amount"),
+        F.avg(of(F.col("tip_amount"))).cast("double").alias("avg_tip_amount"),
+        F.avg(of(F.col("total_amount"))).cast("double").alias("avg_total_amount"),
+        (F.avg(of(duration_seconds())) / F.lit(60.0)).cast("double").alias("avg_duration_minutes"),
     ]
