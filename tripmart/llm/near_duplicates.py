@@ -188,7 +188,8 @@ def find_near_duplicates(
     drawn = 0
     while not waiting.isEmpty():
         # Then centres are drawn, many more each time: a hash says when a member's turn comes.
-        turn = F.shiftrightunsigned(F.xxhash64("band", "node"), 12) / F.lit(float(1 << 52)) * F.col("size")
+        # It is the same in all bands, so that bands with the same members share their centres.
+        turn = F.shiftrightunsigned(F.xxhash64("node"), 12) / F.lit(float(1 << 52)) * F.col("size")
         due = waiting.where((turn >= drawn) & (turn < drawn * GROWTH + GROWTH))
         centres = due.select("band", F.col("node").alias("centre"), F.col("n").alias("m"), F.col("component").alias("of"))
         new = _confirmed(waiting.join(centres, "band").where("component != of"), rows, how).checkpoint()
