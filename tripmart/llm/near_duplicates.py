@@ -10,10 +10,13 @@ Candidates of a band are not compared with each other but with a few centres,
 drawn anew for those that are still apart, many more each time.  A large
 group of copies falls into one component at the first centre, and a link
 between different texts is found at the latest when one of them is a centre.
+One bit of each coordinate tells most dissimilar pairs apart before their
+sets are read.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,18 +25,20 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.storage import shared_folder
 
 RING = 1 << 20
 BANDS = 32
+MOST_ROWS = 16
 MISSED = 1e-5
 # Shingles whose coordinates are computed at once, to bound memory for long texts.
 AT_ONCE = 4096
 # Document numbers that are sent to every executor rather than shuffled: 16 MB at most.
 BROADCAST_ROWS = 1_000_000
+# Shingles that are sent to every executor rather than shuffled with each pair: 64 MB at most.
+BROADCAST_SHINGLES = 8_000_000
 # By how much the number of centres of a band grows with each draw.
 GROWTH = 16
 
@@ -48,10 +53,19 @@ class Similarity:
     def rows_per_band(self) -> int:
         """As many as leave a pair at the threshold unseen in less than MISSED of cases."""
         rows = 1
-        while (1 - (self.percent / 100) ** (rows + 1)) ** BANDS < MISSED:
+        while rows < MOST_ROWS and (1 - (self.percent / 100) ** (rows + 1)) ** BANDS < MISSED:
             rows += 1
         return rows
 
+    def differing_bits(self) -> int:
+        """How many signature bits may differ; a pair at the threshold has more in less than MISSED of cases."""
+        size, odds = self.rows_per_band() * BANDS, (1 - self.percent / 100) / 2
+        most, seen = 0, (1 - odds) ** size
+        while 1 - seen >= MISSED:
+            most += 1
+            seen += math.comb(size, most) * odds**most * (1 - odds) ** (size - most)
+        return most
+
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
@@ -89,18 +103,26 @@ class _Sketcher:
         # Row s of this view holds the shifted permutation at place s for every coordinate.
         self.shifted = np.lib.stride_tricks.sliding_window_view(np.concatenate([ring, ring[: self.size]]), self.size)
 
-    def bands(self, shingles: np.ndarray) -> np.ndarray:
+    def signature(self, shingles: np.ndarray) -> np.ndarray:
         places = (_mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(RING)).astype(np.int64)
         parts = [self.shifted[places[i : i + AT_ONCE]].min(axis=0) for i in range(0, len(places), AT_ONCE)]
-        signature = np.min(parts, axis=0).astype(np.uint64).reshape(BANDS, -1)
+        return np.min(parts, axis=0).astype(np.uint64)
+
+    def bands(self, signature: np.ndarray) -> np.ndarray:
         key = np.arange(BANDS, dtype=np.uint64)
-        for column in signature.T:
+        for column in signature.reshape(BANDS, -1).T:
             key = _mixed(key * np.uint64(0x9E3779B97F4A7C15) + column)
         return key.view(np.int64)
 
+    def bits(self, signature: np.ndarray) -> np.ndarray:
+        """The lowest bit of each coordinate, in whole 64-bit numbers."""
+        padded = np.zeros(-(-self.size // 64) * 64, np.uint8)
+        padded[: self.size] = signature & np.uint64(1)
+        return np.packbits(padded).view(np.int64)
+
 
 def _sketches(docs: DataFrame, how: Similarity) -> DataFrame:
-    """(node, n, h1, h2, bands) of each document: its number of shingles, a 128-bit digest of the set, band keys."""
+    """(node, n, h1, h2, bands, bits) of each document: its number of shingles, a 128-bit digest of the set, its signature."""
     rows = how.rows_per_band()
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,10 +133,12 @@ def _sketches(docs: DataFrame, how: Similarity) -> DataFrame:
                 s = shingle_set(text, how.shingle_words, hashes)
                 digest = xxhash.xxh3_128_digest(s.tobytes())
                 halves = np.frombuffer(digest, np.int64)
-                out.append((node, len(s), int(halves[0]), int(halves[1]), sketcher.bands(s) if len(s) else []))
-            yield pd.DataFrame(out, columns=["node", "n", "h1", "h2", "bands"])
+                signature = sketcher.signature(s) if len(s) else None
+                marks = ([], []) if signature is None else (sketcher.bands(signature), sketcher.bits(signature))
+                out.append((node, len(s), int(halves[0]), int(halves[1]), *marks))
+            yield pd.DataFrame(out, columns=["node", "n", "h1", "h2", "bands", "bits"])
 
-    return docs.mapInPandas(sketch, "node long, n long, h1 long, h2 long, bands array<long>")
+    return docs.mapInPandas(sketch, "node long, n long, h1 long, h2 long, bands array<long>, bits array<long>")
 
 
 def _sets(docs: DataFrame, how: Similarity) -> DataFrame:
@@ -129,29 +153,31 @@ def _sets(docs: DataFrame, how: Similarity) -> DataFrame:
     return docs.mapInPandas(read, "node long, shingles array<long>")
 
 
-@F.pandas_udf(LongType())
-def _shared(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
-
-
 def _similar(shared: Column, n: Column, m: Column, percent: int) -> Column:
     return shared * 100 >= (n + m - shared) * percent
 
 
+def _differing(a: str, b: str, size: int) -> Column:
+    """In how many bits two arrays of that many numbers differ."""
+    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(size)), F.lit(0))
+
+
 def _confirmed(met: DataFrame, docs: DataFrame, how: Similarity) -> DataFrame:
     """Of documents that met (node with n shingles, centre with m), the pairs (a, b) that are similar enough."""
     even = met.where(F.least("n", "m") * 100 >= F.greatest("n", "m") * how.percent)
-    pairs = even.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    pairs = pairs.checkpoint()
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().checkpoint()
-    if needed.count() <= BROADCAST_ROWS:
-        needed = F.broadcast(needed)
-    sets = _sets(docs.join(needed, "node", "left_semi"), how)
+    ends = F.struct("node", "n"), F.struct(F.col("centre").alias("node"), F.col("m").alias("n"))
+    pairs = even.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct().checkpoint()
+    needed = pairs.select("a.*").union(pairs.select("b.*")).distinct().checkpoint()
+    size = needed.agg(F.count("*").alias("rows"), F.sum("n").alias("shingles")).first()
+    nodes = needed.select("node")
+    sets = _sets(docs.join(F.broadcast(nodes) if size.rows <= BROADCAST_ROWS else nodes, "node", "left_semi"), how)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.join(left, "a").join(right, "b")
-    counted = both.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), _shared("x", "y").alias("shared"))
-    return counted.where(_similar(F.col("shared"), F.col("n"), F.col("m"), how.percent)).select("a", "b")
+    if (size.shingles or 0) <= BROADCAST_SHINGLES:
+        left, right = F.broadcast(left), F.broadcast(right)
+    both = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).join(left, "a").join(right, "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.where(_similar(shared, F.size("x"), F.size("y"), how.percent)).select("a", "b")
 
 
 def find_near_duplicates(
@@ -184,15 +210,18 @@ def find_near_duplicates(
     # Everyone meets the smallest member first, and that settles bands of two.
     links = same.union(_confirmed(waiting.where("node != centre"), rows, how)).checkpoint()
     found = connected_components(links)
-    waiting = _apart(waiting.drop("centre", "m"), found, 2)
+    waiting = _apart(waiting.drop("centre", "m").join(alone.select("node", "bits"), "node"), found, 2)
+    numbers = -(-how.rows_per_band() * BANDS // 64)
+    alike = _differing("bits", "centre_bits", numbers) <= how.differing_bits()
     drawn = 0
     while not waiting.isEmpty():
         # Then centres are drawn, many more each time: a hash says when a member's turn comes.
         # It is the same in all bands, so that bands with the same members share their centres.
         turn = F.shiftrightunsigned(F.xxhash64("node"), 12) / F.lit(float(1 << 52)) * F.col("size")
         due = waiting.where((turn >= drawn) & (turn < drawn * GROWTH + GROWTH))
-        centres = due.select("band", F.col("node").alias("centre"), F.col("n").alias("m"), F.col("component").alias("of"))
-        new = _confirmed(waiting.join(centres, "band").where("component != of"), rows, how).checkpoint()
+        names = {"band": "band", "node": "centre", "n": "m", "component": "of", "bits": "centre_bits"}
+        centres = due.select(*(F.col(old).alias(new) for old, new in names.items()))
+        new = _confirmed(waiting.join(centres, "band").where("component != of").where(alike), rows, how).checkpoint()
         drawn = drawn * GROWTH + GROWTH
         if not new.isEmpty():
             links = links.union(new)
