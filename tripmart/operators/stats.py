@@ -140,3 +140,33 @@ def daily_dropoff_zone_stats(trips: DataFrame, period: Period) -> DataFrame:
     valid = trips_in_period(trips, period).select(SUMMARY_TRIP_COLUMNS + ["dropoff_ntaname"]).where(is_valid_trip())
     keys = [utc_day("pickup_datetime").alias("pickup_date"), F.col("dropoff_ntaname")]
     return summarize(valid, keys).select("pickup_date", "dropoff_ntaname", *MEASURE_COLUMNS)
+
+
+def compare_zone_periods(trips: DataFrame, period: Period, previous: Period) -> DataFrame:
+    """How each pickup zone's valid trips and mean charge moved from ``previous`` to ``period``.
+
+    One scan and one small shuffle serve both periods.  Zones seen in either
+    period appear; ``''`` and NULL are two zones.  ``trip_change`` is relative
+    to the previous count, so -1 for a zone that vanished and NULL for a new one.
+    """
+    now, before = pickup_in_period(period), pickup_in_period(previous)
+    trips = _by_day_partitions(
+        trips, lambda c: day_partitions_in_period(period, c) | day_partitions_in_period(previous, c)
+    )
+    valid = trips.where((now | before) & is_valid_trip())
+    by_zone = valid.groupBy("pickup_ntaname").agg(
+        F.count(F.when(now, 1)).alias("trip_count"),
+        F.count(F.when(before, 1)).alias("previous_trip_count"),
+        F.avg(F.when(now, F.col("total_amount"))).alias("avg_total_amount"),
+        F.avg(F.when(before, F.col("total_amount"))).alias("previous_avg_total_amount"),
+    )
+    earlier = F.col("previous_trip_count")
+    change = F.when(earlier > 0, (F.col("trip_count") - earlier) / earlier)
+    return by_zone.select(
+        "pickup_ntaname",
+        "trip_count",
+        "previous_trip_count",
+        change.alias("trip_change"),
+        "avg_total_amount",
+        "previous_avg_total_amount",
+    )

@@ -70,6 +70,11 @@ class Period:
     def days(self) -> list[dt.date]:
         return [self.first + dt.timedelta(days=i) for i in range(self.n_days)]
 
+    def before(self) -> "Period":
+        """The equally long period that ends the day before this one begins."""
+        length = dt.timedelta(days=self.n_days)
+        return Period(self.first - length, self.last - length)
+
     @property
     def start_instant(self) -> dt.datetime:
         """First instant of the period: midnight UTC of the first day."""

@@ -148,6 +148,17 @@ def daily_dropoff_zone_stats(
     return stats.daily_dropoff_zone_stats(_trips(spark, tables_dir), Period(first_date, last_date))
 
 
+def compare_zone_periods(
+    spark: SparkSession,
+    tables_dir: str,
+    first_date: str = EXAMPLE_FIRST,
+    last_date: str = EXAMPLE_LAST,
+) -> DataFrame:
+    """Trips and charges per pickup zone in a period, next to the equally long one before it."""
+    period = Period(first_date, last_date)
+    return stats.compare_zone_periods(_trips(spark, tables_dir), period, period.before())
+
+
 def approx_duration_percentiles(
     spark: SparkSession,
     tables_dir: str,
