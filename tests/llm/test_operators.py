@@ -212,6 +212,13 @@ def test_quality_measures(spark, empty):
     assert judge_documents(empty).count() == 0
 
 
+def test_long_clean_text_is_kept(spark):
+    # Made up for the test: 3,000 different words, and a stop word after every fifth.
+    text = " ".join(f"word{i}" + (" the" if i % 5 == 0 else "") for i in range(3000))
+    row = judge_documents(spark.createDataFrame([(1, text, "s")], SCHEMA)).first()
+    assert row.stop_word_ratio == pytest.approx(600 / 3600) and row.kept
+
+
 def test_mix_meets_its_targets(spark, empty):
     sizes = {"a": 300, "b": 40, "c": 200, None: 120}
     rows = [(i, _prose(i, 1 + i % 7), s) for s, n in sizes.items() for i in range(n)] + [(9999, None, "a")]

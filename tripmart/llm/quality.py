@@ -105,13 +105,13 @@ def judge_documents(
 
     Measures: n_words, word_chars, n_symbols, n_lines (lines with a word),
     n_dup_lines (equal to an earlier one), n_repeat_words and the ratios that
-    the rules name.  A ratio over nothing is 0.  A null text counts as empty,
+    the rules name.  stop_word_ratio counts running words, so that a text of any
+    length can reach it.  A ratio over nothing is 0.  A null text counts as empty,
     and fails the base rules for its length.  Every row is returned; columns
     of the added names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(NOT_WHITE_SPACE))
-    stop_words = F.array(*[F.xxhash64(F.lit(w)) for w in dict.fromkeys(STOP_WORDS)])
 
     def share_of_lines(pattern: str) -> Column:
         return _ratio(F.size(F.filter("_lines", lambda x: x.rlike(pattern))), F.col("n_lines"))
@@ -133,7 +133,7 @@ def judge_documents(
             "repeat_ratio": _ratio(F.col("n_repeat_words"), F.col("n_words")),
             "mean_word_length": _ratio(F.col("word_chars"), F.col("n_words")),
             "symbol_ratio": _ratio(F.col("n_symbols"), F.col("word_chars")),
-            "stop_word_ratio": _ratio(F.size(F.array_intersect("_hashes", stop_words)), F.size(F.array_distinct("_hashes"))),
+            "stop_word_ratio": _ratio(F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS))), F.col("n_words")),
             "duplicate_line_ratio": _ratio(F.col("n_dup_lines"), F.col("n_lines")),
             "bullet_line_ratio": share_of_lines(r"^\s*[-*•‣▪]"),
             "ellipsis_line_ratio": share_of_lines(r"(\.\.\.|…)\s*$"),
