@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripmart.llm import hamming_index, html_text, language, mixing, pieces, secrets, url_rules
+from tripmart.llm import hamming_index, html_text, language, mixing, pieces, queries, secrets, url_rules
 from tripmart.llm.components import connected_components
 from tripmart.llm.line_dedup import remove_repeated_lines
 from tripmart.llm.near_duplicates import Similarity, find_near_duplicates
@@ -76,6 +76,19 @@ def test_listed_url_rules_and_mined_ones(spark):
     assert (out[0].host, out[0].path, out[4].host, out[5].path) == ("x.a.org", "/es/1", "", "")
 
 
+@pytest.mark.parametrize("others", [100, 20_000])
+def test_a_bad_host_is_blocked_in_a_table_of_any_size(spark, tmp_path, others):
+    # Made up for the test: 25 bad pages of one host, 15 of another, and good ones elsewhere.
+    n = F.col("id")
+    host = F.when(n < 25, "bad.net").when(n < 40, "few.info").otherwise("good.edu")
+    pages = spark.range(others + 40).select(n.alias("page_id"), F.concat(F.lit("http://"), host, F.lit("/"), n).alias("url"))
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    labels = spark.range(others + 40).select(n.alias("doc_id"), F.lit(1).alias("quality"), (n < 40).cast("int").alias("toxic"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    blocked = queries.page_verdicts(spark, str(tmp_path)).where("verdict = 'block'").groupBy("host").count().collect()
+    assert [tuple(r) for r in blocked] == [("bad.net", 25)]
+
+
 def test_main_text_of_an_unseen_layout(spark):
     page = """<html><body><div class="top-menu"><a href=1>One</a> <a href=2>Two</a></div><div class="post-content">
     <h1>Title</h1><p>A paragraph &amp; more of the\n story, long enough to read.<p>Then <b>bold</b> words<br>follow.
