@@ -52,6 +52,24 @@ def test_secrets_match_the_patterns(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_keys_joined_to_harmless_text_are_found(spark):
+    # All keys and addresses here are made up for the test.
+    key = "q9Zt4LmX2vB7nRc5Ks8WdY1h"
+    joined = [f"https://chat.test.com/services/T01AB2/B02CD3/{key}", f"sample_key={key}", f"{key}/sample", f"com/a/b/{key.lower()}"]
+    harmless = [
+        "see com/blog/2024/how-to-train-your-dragon-in-10-days",
+        "usr/lib/python3/dist-packages/x86_64-linux-gnu",
+        "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+        "sample_data_set_2024_version_17",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    ]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(joined + harmless)], SCHEMA)
+    rows = sorted(secrets.find_secrets(docs).collect(), key=lambda r: r.doc_id)
+    spans = [[r.text[s.start : s.end] for s in r.random_strings] for r in rows]
+    assert all(len(x) == 1 and key[2:22].lower() in x[0].lower() for x in spans[:4]), spans
+    assert spans[4:] == [[]] * 5
+
+
 def test_entropy_of_the_window_is_exact(spark):
     text = "aabbccddeeffgghhiijj0123456789xyz"
     width, bits = 8, 2.9

@@ -4,7 +4,7 @@ Known formats are matched by pattern.  What else may be a key is judged by the
 Shannon entropy of a window that slides over each candidate string; the letter
 counts change by one character in and one out, so a step costs the same for
 any window.  Strings on the allow list (identifiers, examples, plain
-sequences) are left alone.
+sequences) are left alone, but not the text that is joined to them.
 """
 
 from __future__ import annotations
@@ -60,14 +60,20 @@ CLASSES = (
 )
 WINDOW = 20
 
-# Strings that look random but are no secrets: examples, plain sequences, identifiers, file paths.
+# Harmless text is cut off a string, and what is left is judged: a key may follow a path or the word sample.
+_PLAIN = r"(?:[a-z0-9]{1,19}|[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?![A-Za-z0-9])"
+_EXAMPLE = (
+    r"(?<![A-Za-z0-9])(?=[A-Za-z0-9]*(?i:example|sample|placeholder|your[_-]?(?:key|token|secret)"
+    r"|abcdefgh|0123456789|xxxxxx))[A-Za-z0-9]++"
+)
+_PATH = r"^/?(?=(?:[a-z0-9_-]+/){2})" + _PLAIN
+HARMLESS = f"(?:{_PATH}|{_EXAMPLE})(?:[+/_=-]++{_PLAIN})*+"
+
+# Strings that look random but are no secrets: identifiers, plain numbers and words.
 ALLOWED = (
-    r"(?i)example|sample|placeholder|your[_-]?(key|token|secret)",
-    r"(?i)abcdefgh|0123456789|xxxxxx",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9+/_=-]+$",
     r"^[A-Za-z+/_=-]+$",
-    r"^/?([a-z0-9_-]+/){2,}",
 )
 
 
@@ -154,7 +160,19 @@ def random_part(candidate: Column, window: int, least_bits: Column) -> Column:
 def _random_strings(text: Column, window: int) -> Column:
     """Spans of kind entropy: the random-looking part of every candidate string that is not allowed."""
     letters = CLASSES[-1].letters
-    candidates = _spans(text, f"(?<![{letters}])[{letters}]{{{window},}}+", 0, len(FORMATS), "entropy", "[0-9]")
+    whole = _spans(text, f"(?<![{letters}])[{letters}]{{{window},}}+", 0, len(FORMATS), "entropy", "[0-9]")
+    # A key whose own last piece holds the word EXAMPLE is one from a manual.
+    part = f"{HARMLESS}|((?:(?!{_EXAMPLE})[{letters}]){{{window},}}+)(?![A-Za-z0-9]+EXAMPLE)"
+
+    def parts(x: Column) -> Column:
+        found = F.filter(
+            _spans(x["secret"], part, 1, len(FORMATS), "entropy", "[0-9]"), lambda p: F.length(p["secret"]) >= window
+        )
+        return F.transform(
+            found, lambda p: p.withField("start", p["start"] + x["start"]).withField("end", p["end"] + x["start"])
+        )
+
+    candidates = F.flatten(F.transform(whole, parts))
 
     def suspicious(x: Column) -> Column:
         keep = F.lit(True)
