@@ -119,6 +119,21 @@ def test_main_text_of_an_unseen_layout(spark):
     assert got == [want, "", "", ""]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<!doctype html><html><head><meta charset=utf-8><title>T</title><p>One</p><p>Two</p>",
+        "<body><div><button>Menu</div><p>One</p><p>Two</p></body>",
+        "<body><button>Menu<p>One</p><p>Two</p></body>",
+        "<body><div><select><option>A<option>B</div><p>One</p><div><noscript><img src=x></div><p>Two</p>",
+        "<head><title>T</title></head><body><p>One</p><button><div>Go</div> now</button><svg><title>x</title></svg><p>Two",
+    ],
+)
+def test_text_after_an_unclosed_hidden_element_stays(page):
+    blocks = sorted((b for n in html_text.parse(page) for b in n.blocks), key=lambda b: b[0])
+    assert [t for _, parts in blocks if (t := "".join(parts).strip())] == ["One", "Two"]
+
+
 def test_messages_give_exact_marginals():
     model = html_text.train(html_text.LABELLED_PAGES)
     nodes = html_text.parse("<div class=post><p>Some words here</p></div><div class=menu><a href=x>x</a></div>")

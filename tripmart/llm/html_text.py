@@ -30,6 +30,8 @@ INLINE = frozenset(
 )
 # Their text is never shown as part of the page.
 HIDDEN = frozenset("script style head title noscript template iframe object svg canvas select textarea button".split())
+# All that a head can hold; anything else ends it.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
 # An element of the key closes an open one of the values, up to the nearest container.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -51,6 +53,16 @@ class Node:
     blocks: list[tuple[int, list[str]]] = field(default_factory=list)
 
 
+@dataclass
+class _Hidden:
+    """An open element without shown text: how many elements are open around it, and the text found in it."""
+
+    tag: str
+    depth: int
+    block: int
+    texts: list[tuple[int, int, str, bool]] = field(default_factory=list)
+
+
 class _Tree(HTMLParser):
     """Builds the nodes of a page in document order; unclosed and misplaced tags are forgiven."""
 
@@ -58,18 +70,23 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("html", {}, -1)]
         self.open = [0]
-        self.links = self.hidden = self.block = 0
+        self.hidden: list[_Hidden] = []
+        self.links = self.block = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden and self.hidden[-1].tag == "head" and tag not in IN_HEAD:
+            self.hidden.pop()
+        if tag == "body":
+            if self.hidden and self.hidden[0].tag == "head":
+                self.hidden.clear()
+            self._end_hidden(0)
         if tag in HIDDEN:
-            self.hidden += 1
+            self.hidden.append(_Hidden(tag, len(self.open), self.block))
         elif tag == "a":
             self.links += 1
-        elif tag == "body" and self.hidden:
-            self.hidden = 0
         if tag in INLINE or tag in HIDDEN:
             if tag in ("br", "img"):
-                self._add(" ")
+                self._add(" ", self.open[-1], self.block, False)
             return
         self.block += 1
         self.links = 0
@@ -81,17 +98,38 @@ class _Tree(HTMLParser):
 
     def _close(self, tags: set[str], stop: bool) -> None:
         """Close the innermost open element of these tags; with stop, only if nothing but its like is in the way."""
-        for i in range(len(self.open) - 1, 0, -1):
+        # A start tag closes nothing around the hidden element that it is in.
+        least = self.hidden[-1].depth if stop and self.hidden else 1
+        for i in range(len(self.open) - 1, least - 1, -1):
             tag = self.nodes[self.open[i]].tag
             if tag in tags:
                 del self.open[i:]
+                self._end_hidden(i + 1)
                 return
             if stop and tag != "p" and tag not in CLOSES:
                 return
 
+    def _end_hidden(self, depth: int) -> None:
+        """End the hidden elements with so many open around them or more, which lack an end tag.
+
+        Only their first block stays hidden: what follows was not meant to be in them.
+        """
+        while self.hidden and self.hidden[-1].depth >= depth:
+            ended = self.hidden.pop()
+            for at, block, data, linked in ended.texts:
+                if block > ended.block and self.nodes[at].tag not in ("option", "optgroup"):
+                    self._place(at, block, data, linked)
+
+    def close(self) -> None:
+        super().close()
+        self._end_hidden(0)
+
     def handle_endtag(self, tag: str) -> None:
         if tag in HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
+            for i in range(len(self.hidden) - 1, -1, -1):
+                if self.hidden[i].tag == tag:
+                    del self.open[self.hidden[i].depth :], self.hidden[i:]
+                    break
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in INLINE:
@@ -99,17 +137,25 @@ class _Tree(HTMLParser):
             self._close({tag}, stop=False)
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
-            self._add(data)
+        if self.hidden and self.hidden[-1].tag == "head" and data.strip():
+            self.hidden.pop()
+        self._place(self.open[-1], self.block, data, self.links > 0)
+
+    def _place(self, at: int, block: int, data: str, linked: bool) -> None:
+        """Add text to an element, or keep it back while a hidden element is open."""
+        if self.hidden:
+            self.hidden[-1].texts.append((at, block, data, linked))
+        else:
+            self._add(data, at, block, linked)
 
-    def _add(self, data: str) -> None:
-        node = self.nodes[self.open[-1]]
-        if not node.blocks or node.blocks[-1][0] != self.block:
-            node.blocks.append((self.block, []))
+    def _add(self, data: str, at: int, block: int, linked: bool) -> None:
+        node = self.nodes[at]
+        if not node.blocks or node.blocks[-1][0] != block:
+            node.blocks.append((block, []))
         node.blocks[-1][1].append(data)
         n = len(data.strip())
         node.letters += n
-        node.link_letters += n if self.links else 0
+        node.link_letters += n if linked else 0
 
 
 def parse(html: str) -> list[Node]:
