@@ -32,9 +32,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one row of each document.
+
+    Of rows that share a doc_id the least by its values stays.  Rows without doc_id all stay.
+    """
     dropped = find_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    first = rest.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("first"))
+    return first.select("first.*").union(rest.where("doc_id is null"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripmart.llm import hamming_index, html_text, language, mixing, pieces, queries, secrets, url_rules
 from tripmart.llm.components import connected_components
 from tripmart.llm.line_dedup import remove_repeated_lines
@@ -200,6 +201,12 @@ def test_near_duplicates_match_brute_force(spark, empty):
     assert [r.kept for r in out if r.doc_id is None] == [True] and find_near_duplicates(empty).count() == 0
 
 
+def test_a_document_delivered_twice_stays_once(spark):
+    rows = [(1, _prose(1, 30), "s")] * 2 + [(2, _prose(1, 30), "s"), (3, "", "b"), (3, "", "a"), (None, "x", "s"), (None, "x", "s")]
+    out = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(((r.doc_id or 0, r.source) for r in out)) == [(0, "s"), (0, "s"), (1, "s"), (3, "a")]
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(3, 90), (90, 3), (5, 5)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
