@@ -287,6 +287,16 @@ def test_mix_meets_its_targets(spark, empty):
     assert mixing.mix_sources(empty, count_words(F.col("text")), (1.0,)).count() == 0
 
 
+def test_a_rare_language_is_learnt(spark):
+    # Made up for the test: 3,000 rows of one language, three of another, and one without words.
+    rows = [(f"the dog and the cat are in the house {_prose(i, 2)}", "en") for i in range(3000)]
+    rows += [(f"koira ja kissa ovat talossa {i}", "fi") for i in range(3)] + [("123", "xx")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), sample_rows=100)
+    texts = spark.createDataFrame([("kissa ja koira",), ("the cat",), ("a quick brown dog and the fox",)], "text string")
+    assert model.languages == ["en", "fi"]
+    assert [r.lang_pred for r in language.predict(texts, model).collect()] == ["fi", "en", "en"]
+
+
 def test_languages_are_told_apart(spark):
     rows = [("der hund und die katze sind im haus", "de"), ("the dog and the cat are in the house", "en")] * 20
     model = language.train(spark.createDataFrame(rows, "text string, lang string"))

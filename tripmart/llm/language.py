@@ -39,8 +39,10 @@ def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict
     rows = wide.orderBy(total.desc(), "unit").limit(most).toPandas()
     if rows.empty:
         return {}
-    n = rows[languages].to_numpy(dtype=float) + 0.5
-    logs = np.log(n / n.sum(axis=0))
+    # Unseen units weigh the same in every language, or those with little text would win by them.
+    n = rows[languages].to_numpy(dtype=float)
+    totals = np.maximum(n.sum(axis=0), 1)
+    logs = np.log(n / totals + 0.5 / totals.max())
     return dict(zip(rows["unit"], logs))
 
 
@@ -48,23 +50,23 @@ def train(
     labelled: DataFrame,
     text: str = "text",
     lang: str = "lang",
-    sample_rows: int = 1_500,
+    sample_rows: int = 400,
     most_words: int = 50_000,
     most_grams: int = 100_000,
 ) -> LanguageModel:
-    """Learn from a sample of at most about sample_rows labelled rows, the same in every run.
+    """Learn from a sample of at most about sample_rows labelled rows of each language, the same in every run.
 
-    Rows without text or language are left out.  Words and n-grams are counted
+    Rows without text or language are left out, and so are languages without words in the sample.  Words and n-grams are counted
     on the cluster; the most frequent ones, at most so many, make up the model.
     """
     known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     rows = known.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    share = min(1.0, sample_rows / max(1, rows.count()))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
     fraction = F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000)) / 1e6
-    sample = rows.where(fraction < share)
-    languages = sorted(r.lang for r in rows.groupBy("lang").count().collect())
+    sample = rows.join(F.broadcast(sizes), "lang").where(fraction < sample_rows / F.col("size")).select("text", "lang")
     counted = sample.mapInPandas(_count_units, "lang string, kind string, unit string, n long")
     units = counted.groupBy("lang", "kind", "unit").agg(F.sum("n").alias("n")).persist()
+    languages = sorted(r.lang for r in units.where("kind = 'word'").select("lang").distinct().collect())
     words = _log_frequencies(units.where("kind = 'word'"), languages, most_words)
     grams = _log_frequencies(units.where("kind = 'gram'"), languages, most_grams)
     units.unpersist()
@@ -83,7 +85,7 @@ def _count_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for size in range(1, LONGEST + 1):
                     for at in range(len(padded) - size + 1):
                         grams[padded[at : at + size]] += n
-            for kind, counts in (("word", words), ("gram", grams)):
+            for kind, counts in (("word", words), ("gram", grams)) if words else ():
                 yield pd.DataFrame({"lang": lang, "kind": kind, "unit": counts.keys(), "n": counts.values()})
 
 
