@@ -1,9 +1,9 @@
 """Find credentials in text: known formats first, then strings that look random.
 
 Known formats are matched by pattern.  What else may be a key is judged by the
-Shannon entropy of a window that slides over each candidate string; the letter
-counts change by one character in and one out, so a step costs the same for
-any window.  Strings on the allow list (identifiers, examples, plain
+Shannon entropy of a window that slides over each candidate string; a step
+changes the sum by the counts of one character in and one out, which are taken
+from the window.  Strings on the allow list (identifiers, examples, plain
 sequences) are left alone, but not the text that is joined to them.
 """
 
