@@ -20,7 +20,10 @@ from tripmart.llm.text import count_words
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language that the labelled ones use."""
+    """Drop documents that are null or have no letters.
+
+    Any other text is given the likeliest of the labelled languages, also if it is in none of them, and stays.
+    """
     judged = language.predict(docs, language.train(docs))
     return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
