@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import hamming_index, html_text, language, mixing, pieces, secrets
+from tripmart.llm import hamming_index, html_text, infilling, language, mixing, pieces, secrets, token_links
 from tripmart.llm.line_dedup import remove_repeated_lines
 from tripmart.llm.near_duplicates import Similarity, find_near_duplicates
 from tripmart.llm.quality import judge_documents
@@ -122,3 +122,29 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     judged = language.predict(docs.select("doc_id", "text"), model)
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every text rearranged for fill-in-the-middle training, as digests of the new text and of the restored one."""
+    new = infilling.rearrange(_read(spark, sf_dir, "documents"))
+    output, form = F.col("infilled"), F.col("form")
+    return new.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_end").alias("prefix_chars"),
+        (F.col("middle_end") - F.col("prefix_end")).alias("middle_chars"),
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(infilling.restore(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def linked_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every text, and how usual that is."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f:
+        byte_level = f.read()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        by_piece = f.read()
+    documents, _ = token_links.link_tokens(_read(spark, sf_dir, "documents"), byte_level, by_piece)
+    counts = ["n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum"]
+    return documents.select("doc_id", *counts, "groups_sha256")
