@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import hamming_index, html_text, infilling, language, mixing, pieces, secrets, token_links
+from tripmart.llm.contamination import find_test_texts
 from tripmart.llm.line_dedup import remove_repeated_lines
 from tripmart.llm.near_duplicates import Similarity, find_near_duplicates
 from tripmart.llm.quality import judge_documents
@@ -148,3 +149,18 @@ def linked_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents, _ = token_links.link_tokens(_read(spark, sf_dir, "documents"), byte_level, by_piece)
     counts = ["n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum"]
     return documents.select("doc_id", *counts, "groups_sha256")
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and how many of their words lie in them."""
+    found = find_test_texts(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "benchmark"))
+    items = F.col("items")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("bigint").alias("n_near_items"),
+    )
