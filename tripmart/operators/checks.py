@@ -105,6 +105,34 @@ def assert_reconciled(result: DataFrame) -> None:
     )
 
 
+def day_digests(rows: DataFrame, day: str = "pickup_date") -> DataFrame:
+    """Per day the number of rows and a digest of their content: ``(day, rows, digest)``.
+
+    Equal digests mean equal values in every column, each row as often, in any
+    order.  NULL differs from an empty string.  The digest adds up two 64-bit hashes of each
+    row, so one small row per task and day is shuffled.
+    """
+    values = [x for c in rows.columns for x in (F.col(c), F.col(c).isNull())]
+    hashes = [F.sum(F.xxhash64(*salt, *values).cast("decimal(20,0)")) for salt in ([], [F.lit("second")])]
+    digest = F.concat_ws(" ", *(h.cast("string") for h in hashes)).alias("digest")
+    return rows.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("rows"), digest)
+
+
+def differing_days(left: DataFrame, right: DataFrame, day: str = "pickup_date") -> list:
+    """Days whose rows differ between two tables of the same columns, in content or in how often they occur."""
+    a, b = day_digests(left, day).alias("a"), day_digests(right.select(left.columns), day).alias("b")
+    same = F.col("a.digest").eqNullSafe(F.col("b.digest")) & F.col("a.rows").eqNullSafe(F.col("b.rows"))
+    # One small row for each calendar day.
+    found = a.join(b, F.col("a.day").eqNullSafe(F.col("b.day")), "full").where(~same)
+    return sorted((r[0] for r in found.select(F.coalesce("a.day", "b.day")).collect()), key=str)
+
+
+def require_same_content(computed: DataFrame, stored: DataFrame, what: str, day: str = "pickup_date") -> None:
+    """Fail when any day's stored rows differ from the computed ones, also where counts and totals agree."""
+    if days := differing_days(computed, stored, day):
+        raise ReconciliationError(f"stored rows of {what} differ from the computed ones on {', '.join(map(str, days))}")
+
+
 @contextmanager
 def materialized(
     df: DataFrame,

@@ -19,7 +19,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators import approx, arrivals, audit, checks, quality, requests, stats
+from tripmart.operators import approx, arrivals, audit, checks, demand, quality, requests, stats, totals
 from tripmart.period import Period
 from tripmart.sources.parquet import read_refresh_requests, read_trip_stats, read_trips
 
@@ -246,3 +246,25 @@ def daily_reconciliation(
     period = Period(first_date, last_date)
     computed = stats.daily_trip_stats(_trips(spark, tables_dir), period)
     return checks.reconcile_by_day(computed, _stored(spark, tables_dir), period)
+
+
+def trip_summary_levels(
+    spark: SparkSession, tables_dir: str, first_date: str = QUARTER_FIRST, last_date: str = QUARTER_LAST
+) -> DataFrame:
+    """The summary of a period by day, month and zone, each alone and combined, from one scan of its trips."""
+    period = Period(first_date, last_date)
+    return totals.summary_levels(totals.load_day_totals(stats.trips_in_period(_trips(spark, tables_dir), period)))
+
+
+def trips_in_progress(
+    spark: SparkSession, tables_dir: str, first_date: str = EXAMPLE_FIRST, last_date: str = EXAMPLE_LAST
+) -> DataFrame:
+    """Per hour of a period, how many trips were under way at once: at most, since when, and on average."""
+    return demand.trips_in_progress(_trips(spark, tables_dir), Period(first_date, last_date))
+
+
+def forecast_zone_demand(
+    spark: SparkSession, tables_dir: str, first_date: str = "2015-09-24", last_date: str = "2015-09-30"
+) -> DataFrame:
+    """Expected trips per day and pickup zone of a week, from trips known when it begins."""
+    return demand.forecast_zone_demand(_trips(spark, tables_dir), Period(first_date, last_date))
