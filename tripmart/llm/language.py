@@ -34,6 +34,8 @@ class LanguageModel:
 
 def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, np.ndarray]:
     """Smoothed log frequencies of the most frequent units; at most that many reach the driver."""
+    if not languages:
+        return {}
     wide = counts.groupBy("unit").pivot("lang", languages).agg(F.sum("n")).fillna(0)
     total = sum((F.col(f"`{x}`") for x in languages), F.lit(0))
     rows = wide.orderBy(total.desc(), "unit").limit(most).toPandas()

@@ -2,16 +2,17 @@
 
 Near-equal lines are found by their deletion neighbourhood: a line is written
 out without each of its letters in turn, and two lines within one edit share
-such a variant.  Only lines that share their first or last half with another
-one can have a near-equal line, so only those are written out.
+such a variant.  Lines within one edit also share their first or last half, so
+only lines that share a half are written out, and only without letters of the
+other half.  Lines that met by a variant are then compared themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.storage import shared_folder
+from tripmart.llm.storage import written
 from tripmart.llm.text import NOT_WHITE_SPACE, let
 
 # Shorter lines are compared exactly: one edit can turn one short line into another.
@@ -43,21 +44,33 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _near_earlier(distinct: DataFrame) -> DataFrame:
-    """Of distinct lines (line, place), the places of those that have an earlier line within one edit."""
+    """Of distinct lines (line, place, head, tail), the places of those that have an earlier line within one edit.
+
+    head and tail say whether another line shares the first or the last half.
+    """
+    n = F.length("line")
+    half = F.floor(n / 2).cast("int") - 1
 
     def without(i: Column) -> Column:
-        rest = F.concat(F.substring("line", F.lit(1), i - 1), F.substring(F.col("line"), i + 1, F.length("line")))
+        rest = F.concat(F.substring("line", F.lit(1), i - 1), F.substring(F.col("line"), i + 1, n))
         return F.struct(i.alias("gap"), F.xxhash64(rest).alias("variant"))
 
-    gaps = F.transform(F.sequence(F.lit(1), F.length("line")), without)
-    written = distinct.select("place", F.explode(gaps).alias("v")).select("place", "v.gap", "v.variant")
+    gaps = F.sequence(F.when(F.col("tail"), 1).otherwise(half + 1), F.when(F.col("head"), n).otherwise(n - half))
+    whole = F.array(F.struct(F.lit(0).alias("gap"), F.xxhash64("line").alias("variant")))
+    written_out = distinct.select("place", F.explode(F.concat(whole, F.transform(gaps, without))).alias("v")).select("place", "v.*")
     # One letter changed: the same variant with the same gap.  One letter less: the variant is a line itself.
-    whole = distinct.select("place", F.lit(0).alias("gap"), F.xxhash64("line").alias("variant"))
-    changed = written.groupBy("gap", "variant").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = written.join(changed, ["gap", "variant"]).where("place > first").select("place")
-    short = whole.select("variant", F.col("place").alias("short"))
-    pairs = written.join(short, "variant")
-    return later.union(pairs.select(F.greatest("place", "short"))).distinct()
+    alike, same = Window.partitionBy("variant"), Window.partitionBy("variant", "gap")
+    is_whole = F.col("gap") == 0
+    met = written_out.repartition("variant").select(
+        "place",
+        F.when(~is_whole, F.min("place").over(same)).alias("changed"),
+        F.min(F.when(is_whole, F.col("place"))).over(alike).alias("shorter"),
+        F.when(is_whole, F.min(F.when(~is_whole, F.col("place"))).over(alike)).alias("longer"),
+    )
+    pairs = met.select("place", F.explode(F.array("changed", "shorter", "longer")).alias("earlier")).where("earlier < place").distinct()
+    later, earlier = distinct.select("place", "line"), distinct.select(F.col("place").alias("earlier"), F.col("line").alias("other"))
+    compared = pairs.join(later, "place").join(earlier, "earlier")
+    return compared.where(F.levenshtein("line", "other", 1).between(0, 1)).select("place").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -71,19 +84,20 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     returned: repeated rows are one document, and get the same text.  Columns
     of the two names are replaced.
     """
-    shared_folder(docs.sparkSession)
     kept = docs.drop("n_lines", "n_removed")
     lines = _lines(kept, key, text)
     place = F.struct("doc", "row", "at")
     slim = lines.select("p", "q", place.alias("place"), _half_keys(F.col("line")).alias("halves"))
-    classes = slim.groupBy("p", "q").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")).checkpoint()
+    classes = slim.groupBy("p", "q").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves"))
+    classes = written(classes, "lines")
 
     # Lines that share half of their letters with another distinct line.
-    halves = classes.select("p", "q", "first", F.explode("halves").alias("half"))
+    halves = classes.select("p", "q", "first", F.posexplode("halves").alias("side", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    candidates = halves.join(shared, "half").select("p", "q", "first").distinct().checkpoint()
+    sides = [F.max(F.col("side") % 2 == i).alias(name) for i, name in enumerate(("head", "tail"))]
+    candidates = written(halves.join(shared, "half").groupBy("p", "q", "first").agg(*sides), "shared-halves")
     few = F.broadcast(candidates) if candidates.count() <= BROADCAST_ROWS else candidates
-    texts = lines.join(few, ["p", "q"]).where(place == F.col("first")).select("line", F.col("first").alias("place")).distinct()
+    texts = lines.join(few, ["p", "q"]).where(place == F.col("first")).select("line", F.col("first").alias("place"), "head", "tail").distinct()
     near = _near_earlier(texts).select(F.col("place").alias("first"), F.lit(True).alias("near"))
 
     # A class is cut after its first line, or as a whole if a near-equal line comes before it.

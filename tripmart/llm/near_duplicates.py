@@ -10,13 +10,15 @@ Candidates of a band are not compared with each other but with a few centres,
 drawn anew for those that are still apart, many more each time.  A large
 group of copies falls into one component at the first centre, and a link
 between different texts is found at the latest when one of them is a centre.
-One bit of each coordinate tells most dissimilar pairs apart before their
-sets are read.
+
+Most dissimilar pairs are told apart before their sets are read.  A parity
+sketch has one bit for each of 1,024 shares of all shingles, set if a document
+has an odd number of that share.  Two sketches never differ in more bits than
+the sets differ in shingles, so no link is lost by this.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +35,7 @@ RING = 1 << 20
 BANDS = 32
 MOST_ROWS = 16
 MISSED = 1e-5
+PARITY_BITS = 1024
 # Shingles whose coordinates are computed at once, to bound memory for long texts.
 AT_ONCE = 4096
 # Document numbers that are sent to every executor rather than shuffled: 16 MB at most.
@@ -57,15 +60,6 @@ class Similarity:
             rows += 1
         return rows
 
-    def differing_bits(self) -> int:
-        """How many signature bits may differ; a pair at the threshold has more in less than MISSED of cases."""
-        size, odds = self.rows_per_band() * BANDS, (1 - self.percent / 100) / 2
-        most, seen = 0, (1 - odds) ** size
-        while 1 - seen >= MISSED:
-            most += 1
-            seen += math.comb(size, most) * odds**most * (1 - odds) ** (size - most)
-        return most
-
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
@@ -114,15 +108,15 @@ class _Sketcher:
             key = _mixed(key * np.uint64(0x9E3779B97F4A7C15) + column)
         return key.view(np.int64)
 
-    def bits(self, signature: np.ndarray) -> np.ndarray:
-        """The lowest bit of each coordinate, in whole 64-bit numbers."""
-        padded = np.zeros(-(-self.size // 64) * 64, np.uint8)
-        padded[: self.size] = signature & np.uint64(1)
-        return np.packbits(padded).view(np.int64)
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """The parity sketch of a set, in whole 64-bit numbers."""
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _sketches(docs: DataFrame, how: Similarity) -> DataFrame:
-    """(node, n, h1, h2, bands, bits) of each document: its number of shingles, a 128-bit digest of the set, its signature."""
+    """(node, n, h1, h2, bands, bits) of each document: its number of shingles, a 128-bit digest of the set, its bands and parity sketch."""
     rows = how.rows_per_band()
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,7 +128,7 @@ def _sketches(docs: DataFrame, how: Similarity) -> DataFrame:
                 digest = xxhash.xxh3_128_digest(s.tobytes())
                 halves = np.frombuffer(digest, np.int64)
                 signature = sketcher.signature(s) if len(s) else None
-                marks = ([], []) if signature is None else (sketcher.bands(signature), sketcher.bits(signature))
+                marks = ([], []) if signature is None else (sketcher.bands(signature), parity(s))
                 out.append((node, len(s), int(halves[0]), int(halves[1]), *marks))
             yield pd.DataFrame(out, columns=["node", "n", "h1", "h2", "bands", "bits"])
 
@@ -157,9 +151,11 @@ def _similar(shared: Column, n: Column, m: Column, percent: int) -> Column:
     return shared * 100 >= (n + m - shared) * percent
 
 
-def _differing(a: str, b: str, size: int) -> Column:
-    """In how many bits two arrays of that many numbers differ."""
-    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(size)), F.lit(0))
+def _can_be_similar(n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of n and m shingles with the sketches bits and centre_bits can be similar enough."""
+    words = range(PARITY_BITS // 64)
+    differing = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("centre_bits", F.lit(i)))) for i in words), F.lit(0))
+    return differing * (100 + percent) <= (n + m) * (100 - percent)
 
 
 def _confirmed(met: DataFrame, docs: DataFrame, how: Similarity) -> DataFrame:
@@ -208,11 +204,14 @@ def find_near_duplicates(
     waiting = banded.join(shared.where("size > 1"), "band").checkpoint()
 
     # Everyone meets the smallest member first, and that settles bands of two.
-    links = same.union(_confirmed(waiting.where("node != centre"), rows, how)).checkpoint()
+    sketched = alone.select("node", "bits")
+    of_centre = sketched.select(F.col("node").alias("centre"), F.col("bits").alias("centre_bits"))
+    alike = _can_be_similar(F.col("n"), F.col("m"), how.percent)
+    met = waiting.where("node != centre").select("node", "n", "centre", "m").distinct()
+    met = met.join(sketched, "node").join(of_centre, "centre").where(alike)
+    links = same.union(_confirmed(met, rows, how)).checkpoint()
     found = connected_components(links)
-    waiting = _apart(waiting.drop("centre", "m").join(alone.select("node", "bits"), "node"), found, 2)
-    numbers = -(-how.rows_per_band() * BANDS // 64)
-    alike = _differing("bits", "centre_bits", numbers) <= how.differing_bits()
+    waiting = _apart(waiting.drop("centre", "m").join(sketched, "node"), found, 2)
     drawn = 0
     while not waiting.isEmpty():
         # Then centres are drawn, many more each time: a hash says when a member's turn comes.

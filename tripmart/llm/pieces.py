@@ -23,8 +23,8 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 # Bytes are used only where no piece fits.
 BYTE_SCORE, NEVER = -1e4, -math.inf
-# Words whose encoding a task remembers, to bound its memory.
-REMEMBERED = 500_000
+# Words whose encoding a task remembers, and their greatest length, to bound its memory.
+REMEMBERED, LONGEST = 200_000, 64
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,9 @@ class Encoder:
         for unit in self.units.findall(" " + text):
             found = known.get(unit)
             if found is None:
-                found = known[unit] = self._best(unit)
+                found = self._best(unit)
+                if len(known) < REMEMBERED and len(unit) <= LONGEST:
+                    known[unit] = found
             out += found
         return out
 
@@ -129,7 +131,7 @@ def encode(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
         encoder = Encoder(shared.value)
         known: dict[str, list[int]] = {}
         for batch in texts:
-            if len(known) > REMEMBERED:
+            if len(known) >= REMEMBERED:
                 known.clear()
             found = [None if t is None else np.array(encoder.encode(t, known) if t else [], np.int32) for t in batch]
             yield pd.Series(found, dtype=object)
