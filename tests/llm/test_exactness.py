@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from tripmart.llm import language
+from tripmart.llm import html_text, language
 from tripmart.llm.line_dedup import LEAST_NEAR, remove_repeated_lines
 from tripmart.llm.near_duplicates import Similarity, find_near_duplicates, parity
 
@@ -89,3 +89,31 @@ def test_without_labelled_words_every_language_is_unknown(spark, rows):
     model = language.train(spark.createDataFrame(rows, "text string, lang string"))
     texts = spark.createDataFrame([("some words",), (None,)], "text string")
     assert [r.lang_pred for r in language.predict(texts, model).collect()] == ["und", "und"]
+
+
+BODY = "".join(f"<p>Paragraph {i} of the story has enough words to be read as one.</p>" for i in range(4))
+STORY = "\n".join(f"Paragraph {i} of the story has enough words to be read as one." for i in range(4))
+
+
+@pytest.mark.parametrize("trained_on_such", [False, True])
+def test_comments_and_adverts_inside_an_article_go(spark, trained_on_such):
+    # Made up for the test.
+    comment = "<p>I like this article very much, thank you for writing all of it.</p>"
+    inside = [
+        f'<div class="comments"><h2>Comments</h2>{comment}{comment}</div>',
+        f'<article class="comment">{comment}</article><article class="comment">{comment}</article>',
+        '<div class="related"><ul><li><a href=1>One story</a></li><li><a href=2>Another story</a></li></ul></div>',
+        '<span class="advert">Buy shoes now, two for the price of one.</span>',
+    ]
+    pages = [f"<html><body><nav><a href=/>Home</a></nav><article>{BODY}{x}</article></body></html>" for x in inside]
+    pages += ["Plain text,  without\nany tags &amp; so on.", "", None]
+    frame = spark.createDataFrame([(p,) for p in pages], "html string")
+    plain = spark.createDataFrame([(f"<body><article id=a{i}>{BODY}</article></body>",) for i in range(100)], "html string")
+    model = html_text.train_on(frame.union(plain) if trained_on_such else plain)
+    assert [html_text.main_text(p, model) for p in pages] == [STORY] * 4 + ["Plain text, without any tags & so on.", "", ""]
+
+
+def test_no_pages_give_no_texts(spark):
+    none = spark.createDataFrame([], "html string")
+    model = html_text.train_on(none)
+    assert none.select(html_text.extract_text(spark, none.html, model)).count() == 0

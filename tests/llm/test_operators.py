@@ -117,7 +117,7 @@ def test_main_text_of_an_unseen_layout(spark):
     want = "Title\nA paragraph & more of the story, long enough to read.\nThen bold words follow."
     pages = spark.createDataFrame([(page,), ("",), (None,), ("no markup",)], "html string")
     got = [r[0] for r in pages.select(html_text.extract_text(spark, F.col("html"), model)).collect()]
-    assert got == [want, "", "", ""]
+    assert got == [want, "", "", "no markup"]
 
 
 @pytest.mark.parametrize(

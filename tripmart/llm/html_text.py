@@ -38,18 +38,25 @@ CLOSES = {
     "th": {"td", "th"}, "option": {"option"},
 }
 MAIN = frozenset(["article", "main"])
+# Words in class, id or role that name something beside the text, wherever it stands.
+BESIDE = frozenset("ad advert advertisement adverts ads comment comments promo related sponsored share social newsletter".split())
 ASIDE = frozenset("nav aside footer header form dialog menu".split())
 
 
 @dataclass
 class Node:
-    """An element with its place in the tree, and the blocks of text directly in it."""
+    """An element with its place in the tree, and the blocks of text directly in it.
+
+    beside says whether it or an element around it is named as something beside the text.
+    """
 
     tag: str
     attributes: dict[str, str]
     parent: int
     letters: int = 0
     link_letters: int = 0
+    titled: bool = False
+    beside: bool = False
     blocks: list[tuple[int, list[str]]] = field(default_factory=list)
 
 
@@ -84,16 +91,23 @@ class _Tree(HTMLParser):
             self.hidden.append(_Hidden(tag, len(self.open), self.block))
         elif tag == "a":
             self.links += 1
+        named = {k: v or "" for k, v in attrs}
         if tag in INLINE or tag in HIDDEN:
             if tag in ("br", "img"):
                 self._add(" ", self.open[-1], self.block, False)
+            elif tag in INLINE and tag not in VOID and not BESIDE.isdisjoint(_names(named)):
+                # An advert within a line is judged by itself.
+                self.nodes.append(Node(tag, named, self.open[-1]))
+                self.open.append(len(self.nodes) - 1)
             return
+        while self.nodes[self.open[-1]].tag in INLINE - {"a", "ins"}:
+            self.open.pop()
         self.block += 1
         self.links = 0
         if tag in VOID:
             return
         self._close(CLOSES.get(tag, set()) | {"p"}, stop=True)
-        self.nodes.append(Node(tag, {k: v or "" for k, v in attrs}, self.open[-1]))
+        self.nodes.append(Node(tag, named, self.open[-1]))
         self.open.append(len(self.nodes) - 1)
 
     def _close(self, tags: set[str], stop: bool) -> None:
@@ -130,9 +144,12 @@ class _Tree(HTMLParser):
                 if self.hidden[i].tag == tag:
                     del self.open[self.hidden[i].depth :], self.hidden[i:]
                     break
-        elif tag == "a":
-            self.links = max(0, self.links - 1)
-        elif tag not in INLINE:
+        elif tag in INLINE:
+            if tag == "a":
+                self.links = max(0, self.links - 1)
+            if self.nodes[self.open[-1]].tag == tag:
+                self.open.pop()
+        else:
             self.block += 1
             self._close({tag}, stop=False)
 
@@ -167,30 +184,44 @@ def parse(html: str) -> list[Node]:
         up = tree.nodes[node.parent]
         up.letters += node.letters
         up.link_letters += node.link_letters
+        up.titled |= node.titled or node.tag in ("h1", "main")
+    for node in tree.nodes[1:]:
+        # A frame around the page's title may be named after what else it holds.
+        named = not node.titled and not BESIDE.isdisjoint(_names(node.attributes))
+        node.beside = named or tree.nodes[node.parent].beside
     return tree.nodes
 
 
+def _names(attributes: dict[str, str]) -> list[str]:
+    """The words in the names that a page gives an element."""
+    names = " ".join(attributes.get(k, "") for k in ("class", "id", "role"))
+    return re.findall(r"[a-z]{2,}", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
+
+
 def _features(node: Node) -> list[str]:
-    names = " ".join(node.attributes.get(k, "") for k in ("class", "id", "role"))
-    words = re.findall(r"[a-z]{2,}", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
+    words = _names(node.attributes)
     share = node.link_letters / node.letters if node.letters else 0
     return [
         f"tag {node.tag}",
         *(f"name {w.rstrip('s')}" for w in dict.fromkeys(words)),
         f"links {0 if share < 0.2 else 1 if share < 0.6 else 2}",
         f"length {min(4, int(math.log(node.letters + 1, 4)))}",
+        f"beside {node.beside}",
     ]
 
 
 def labels(nodes: list[Node]) -> list[bool]:
-    """Whether each element is content: as data-main says, else by article and main elements."""
+    """Whether each element is content: as data-main says, else by article and main elements.
+
+    Comments, adverts and related links are no content, also inside an article or as articles themselves.
+    """
     out = [False]
     for node in nodes[1:]:
         mark, inside = node.attributes.get("data-main"), out[node.parent]
         if mark is not None:
             out.append(mark == "yes")
         else:
-            out.append(node.tag not in ASIDE and (inside or node.tag in MAIN))
+            out.append(node.tag not in ASIDE and not node.beside and (inside or node.tag in MAIN))
     return out
 
 
@@ -259,10 +290,12 @@ def marginals(nodes: list[Node], model: PageModel) -> list[float]:
 
 
 def main_text(html: str | None, model: PageModel) -> str:
-    """The blocks of all content elements in page order, one a line."""
+    """The blocks of all content elements in page order, one a line; all text of a page without elements."""
     if not html:
         return ""
     nodes = parse(html)
+    if len(nodes) == 1:
+        return "\n".join(x for b in nodes[0].blocks if (x := " ".join("".join(b[1]).split())))
     kept = [b for node, p in zip(nodes, marginals(nodes, model)) if p > 0.5 for b in node.blocks]
     lines = (" ".join("".join(parts).split()) for _, parts in sorted(kept, key=lambda b: b[0]))
     return "\n".join(x for x in lines if x)
@@ -273,9 +306,11 @@ def train_on(pages: DataFrame, html: str = "html", sample_rows: int = 300) -> Pa
 
     Of the latter at most sample_rows are used, the same in every run.
     """
-    marked = pages.where(F.col(html).rlike("(?i)<(article|main)[ >]")).select(F.col(html).alias("html"))
-    sample = marked.orderBy(F.xxhash64("html"), "html").limit(sample_rows).collect()
-    return train([*LABELLED_PAGES, *(r.html for r in sample)])
+    marked = pages.where(F.col(html).rlike("(?i)<(article|main)[ >]")).select(F.col(html).alias("html"), F.xxhash64(html).alias("h"))
+    chosen = [r.h for r in marked.select("h").distinct().orderBy("h").limit(sample_rows).collect()]
+    sample = [r.html for r in marked.where(F.col("h").isin(chosen)).dropDuplicates(["h"]).orderBy("h").collect()] if chosen else []
+    # Both kinds weigh about the same, however many pages were found.
+    return train([*LABELLED_PAGES * max(1, len(sample) // len(LABELLED_PAGES)), *sample])
 
 
 def extract_text(spark: SparkSession, html: Column, model: PageModel) -> Column:

@@ -50,6 +50,14 @@ _END = [
     _no("div", 'id="footer" class="footer copyright legal" role="contentinfo"', "<p>Copyright. Imprint and terms of use.</p>"),
     _no("div", 'class="popup modal overlay"', "<p>Subscribe now and read everything for one month.</p>"),
 ]
+# Within the article itself.
+_INSIDE = [
+    _no("div", 'class="comments"', f"<h2>Comments</h2>{_COMMENT}"),
+    _no("article", 'class="comment"', _COMMENT),
+    _no("div", 'class="related"', f"<h3>Related</h3><ul>{_LINKS}</ul>"),
+    _no("div", 'class="ad"', "<p>Two shoes for the price of one.</p>"),
+    "<p>The river is low" + _no("span", 'class="advert"', "Buy a boat today!") + " at this time of the year, said the engineer.</p>",
+]
 _MAINS = (
     "article",
     "main",
@@ -64,7 +72,7 @@ LABELLED_PAGES = tuple(
         _MENU[i % len(_MENU)] + _TOP[i % len(_TOP)],
         _MAINS[i % len(_MAINS)],
         _ARTICLE + (_SIDE[(i + 2) % len(_SIDE)] if i % 3 == 0 else "") + (_REST if i % 2 else _QUOTE)
-        + (_END[(i + 1) % len(_END)] if i % 4 == 0 else ""),
+        + (_END[(i + 1) % len(_END)] if i % 4 == 0 else "") + _INSIDE[i % len(_INSIDE)],
         _SIDE[i % len(_SIDE)] + _END[i % len(_END)],
     )
     for i in range(60)
