@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from tripmart.llm import html_text, language
+from tripmart.llm import hamming_index, html_text, language, queries
 from tripmart.llm.line_dedup import LEAST_NEAR, remove_repeated_lines
 from tripmart.llm.near_duplicates import Similarity, find_near_duplicates, parity
 
@@ -117,3 +117,29 @@ def test_no_pages_give_no_texts(spark):
     none = spark.createDataFrame([], "html string")
     model = html_text.train_on(none)
     assert none.select(html_text.extract_text(spark, none.html, model)).count() == 0
+
+
+def _recall(found, ids, x, k):
+    wanted = found.groupby("query_id")[found.columns[2]].agg(set)
+    hits = 0
+    for query, near in wanted.items():
+        scores = x @ x[ids == query][0]
+        scores[ids == query] = -np.inf
+        hits += len(near & set(ids[np.argsort(-scores)[:k]]))
+    return hits / (k * len(wanted))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_nine_of_ten_neighbours_are_found_in_the_tables(spark, data_root, scale):
+    found = queries.nearest_vectors(spark, f"{data_root}/{scale}").toPandas()
+    rows = spark.read.parquet(f"{data_root}/{scale}/embeddings.parquet").where(hamming_index.usable("embedding")).toPandas()
+    assert _recall(found, rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_list()).astype(float), 20) >= 0.9
+
+
+def test_neighbours_of_vectors_of_unequal_length(spark):
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((1500, 16)) * rng.lognormal(0, 1, (1500, 1))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    codes = hamming_index.fit_codes(vectors, "v", bits=128)
+    found = hamming_index.search(vectors.where("id % 20 = 0"), vectors, codes, "id", "v", 10).toPandas()
+    assert _recall(found, np.arange(1500), x, 10) >= 0.9

@@ -9,6 +9,7 @@ all codes within the radius.  Those are ranked by their exact inner product.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 # Rows of one block of the index and of the queries; a task holds one of each.
 INDEX_BLOCK = 20_000
 QUERY_BLOCK = 2_000
+# Queries that are compared with all vectors, to learn how far to look.
+PROBES = 64
 # For each byte, all others by the number of differing bits.
 _BITS = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None, :])
 
@@ -43,7 +46,7 @@ def _rotation(x: np.ndarray, rng: np.random.Generator, rounds: int = 20) -> np.n
     return turn
 
 
-def usable(vector: Column) -> Column:
+def usable(vector: Column | str) -> Column:
     """Whether a vector can be searched: not null or zero, and every component finite."""
     finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
@@ -114,21 +117,49 @@ def _nearest(queries: pd.DataFrame, index: pd.DataFrame, codes: Codes, k: int, r
     return pd.concat(out)
 
 
+def _reach(queries: DataFrame, vectors: DataFrame, codes: Codes, k: int, recall: float) -> int:
+    """The radius within which a few queries have this share of their true neighbours, compared with all vectors."""
+    probes = queries.orderBy(F.xxhash64("id"), "id").limit(PROBES).select("id", "v").toPandas()
+    if probes.empty:
+        return 0
+    q = np.stack(probes["v"].to_list()).astype(float)
+    shared = vectors.sparkSession.sparkContext.broadcast((codes, probes["id"].to_numpy(), q))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes, ids, q = shared.value
+        of_query, best = codes.encode(q), [np.empty((0, 2)) for _ in ids]
+        for batch in batches:
+            x = np.stack(batch["v"].to_list()).astype(float)
+            scores, coded = x @ q.T, codes.encode(x)
+            scores[batch["id"].to_numpy()[:, None] == ids] = -np.inf
+            for i, column in enumerate(scores.T):
+                top = np.argsort(-column)[:k]
+                apart = np.bitwise_count(coded[top] ^ of_query[i]).sum(axis=1)
+                found = np.vstack([best[i], np.column_stack([column[top], apart])])
+                best[i] = found[np.argsort(-found[:, 0])[:k]]
+        yield pd.concat([pd.DataFrame({"probe": i, "score": b[:, 0], "apart": b[:, 1]}) for i, b in enumerate(best)])
+
+    compared = vectors.select("id", "v").mapInPandas(compare, "probe long, score double, apart double")
+    nearest = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score")))
+    apart = compared.where("score > double('-infinity')").withColumn("rank", nearest).where(F.col("rank") <= k).toPandas()["apart"]
+    return 0 if apart.empty else int(np.quantile(apart, recall, method="higher"))
+
+
 def search(
-    queries: DataFrame, vectors: DataFrame, codes: Codes | None, id: str, vector: str, k: int, radius_share: float = 0.42
+    queries: DataFrame, vectors: DataFrame, codes: Codes | None, id: str, vector: str, k: int, recall: float = 0.97
 ) -> DataFrame:
     """The k nearest vectors found for each query, by inner product: (query_id, rank, id, score).
 
     A query itself is no candidate: rows with its id are left out.  Every block
-    of the index is searched within radius_share of the code's bits, and
-    farther where that finds fewer than k.  Ties go to the smaller id.  Vectors
+    of the index is searched within the radius that gave PROBES of the queries
+    this recall, and farther where that finds fewer than k.  Ties go to the smaller id.  Vectors
     that are not usable, or of another length than the codes, take no part;
     equal rows count each.  Without codes the result is empty.
     """
     spark = vectors.sparkSession
     if codes is None:
         return spark.createDataFrame([], f"query_id long, rank int, {id} long, score double")
-    shared, size, radius = spark.sparkContext.broadcast(codes), len(codes.centre), int(codes.turns.shape[1] * radius_share)
+    shared, size = spark.sparkContext.broadcast(codes), len(codes.centre)
 
     def blocks(rows: DataFrame, length: int) -> tuple[DataFrame, int]:
         fit = rows.where(usable(F.col(vector)) & (F.size(vector) == size) & F.col(id).isNotNull())
@@ -137,6 +168,7 @@ def search(
         return chosen.withColumn("block", F.pmod(F.xxhash64("id", "v"), F.lit(n))), n
 
     (q, q_blocks), (x, x_blocks) = blocks(queries, QUERY_BLOCK), blocks(vectors, INDEX_BLOCK)
+    radius = _reach(q, x, codes, k, recall)
 
     def all_of(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
