@@ -29,7 +29,7 @@ from tripmart.llm.storage import written
 
 SPACE = "▁"
 # Letters of one block of documents and of the texts encoded at once, and words that a task remembers.
-BLOCK_LETTERS, AT_ONCE, REMEMBERED = 1 << 23, 1 << 20, 400_000
+BLOCK_LETTERS, AT_ONCE, REMEMBERED = 1 << 22, 1 << 19, 300_000
 # A word with the white space before it.  Between a letter and a space both tokenizers always cut.
 UNIT = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
 
