@@ -88,7 +88,7 @@ def test_listed_url_rules_and_mined_ones(spark):
     urls = ["http://x.A.org/es/1?q", "http://xa.org/es/1", "https://spam.net/win/9", "https://good.net/win/9", "a.org/es/", None]
     pages = spark.createDataFrame([(i, u, "extra") for i, u in enumerate(urls)], "page_id long, url string, host string")
     train = [(["host:spam", "host:net"], True)] * 8 + [(["host:good", "host:net"], False)] * 12
-    rules = url_rules.mine_rules(spark.createDataFrame(train, "tokens array<string>, bad boolean"), 0.1, 0.9)
+    rules = url_rules.mine_rules(spark.createDataFrame(train, "tokens array<string>, bad boolean"), 2, 0.9)
     out = {r.page_id: r for r in url_rules.judge_urls(pages, listed, rules).collect()}
     assert [out[i].verdict for i in range(6)] == ["block", "allow", "block", "allow", "allow", "allow"]
     assert [out[i].rule for i in range(4)] == ["a.org/es/", "org/", None, None]

@@ -60,9 +60,7 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     shown = shown.select(address_tokens(F.col("host"), F.col("path")).alias("tokens"), number.alias("number"))
     bad = (F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)
     labelled = shown.join(labels.select(F.col("doc_id").cast("string").alias("number"), bad.alias("bad")), "number")
-    n, least = labelled.count(), LEAST_BAD_PAGES - 0.5
-    rules = mine_rules(labelled, min_support=min(1.0, least / max(1, n)), min_confidence=0.6)
-    rules = rules.where(F.col("support") * n > least)
+    rules = mine_rules(labelled, LEAST_BAD_PAGES, min_confidence=0.6)
     judged = judge_urls(pages, LISTED_RULES, rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "confidence")
 

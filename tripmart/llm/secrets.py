@@ -77,6 +77,52 @@ ALLOWED = (
 )
 
 
+# Appending copies an array, so sums are gathered in blocks of this many.
+_BLOCK = 256
+
+
+def _starts(steps: Column) -> Column:
+    """The running sum of (gap, length) pairs: where each length begins."""
+
+    def append(s: Column, x: Column) -> Column:
+        start = s["at"] + x["gap"]
+        return F.struct((start + x["length"]).alias("at"), F.array_append(s["starts"], start).alias("starts"))
+
+    def append_block(s: Column, block: Column) -> Column:
+        none = F.array().cast("array<int>")
+        return let(
+            F.aggregate(block, F.struct(s["at"].alias("at"), none.alias("starts")), append),
+            lambda b: F.struct(b["at"].alias("at"), F.array_append(s["blocks"], b["starts"]).alias("blocks")),
+        )
+
+    def summed(steps: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(steps), F.lit(_BLOCK))
+        nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<int>>").alias("blocks"))
+        blocks = F.transform(firsts, lambda i: F.slice(steps, i, F.lit(_BLOCK)))
+        return F.flatten(F.aggregate(blocks, nothing, append_block, lambda s: s["blocks"]))
+
+    return let(steps, summed)
+
+
+def _meets(spans: Column, x: Column) -> Column:
+    """Whether x overlaps one of the spans, which are in order and apart: a binary search for the last that begins before x ends."""
+
+    def halve(s: Column, _: Column) -> Column:
+        middle = F.shiftright(s["low"] + s["high"], 1)
+        before = F.get(spans["start"], middle) < x["end"]
+        return F.when(s["low"] >= s["high"], s).otherwise(
+            F.struct(
+                F.when(before, middle + 1).otherwise(s["low"]).alias("low"),
+                F.when(before, s["high"]).otherwise(middle).alias("high"),
+            )
+        )
+
+    n = F.size(spans["start"])
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(n + F.lit(1.0))).cast("int"))
+    n_before = F.aggregate(steps, F.struct(F.lit(0).alias("low"), n.alias("high")), halve, lambda s: s["low"])
+    return F.coalesce(F.get(spans["end"], n_before - 1) > x["start"], F.lit(False))
+
+
 def _spans(text: Column, pattern: str, group: int, kind_no: int, kind: str, hint: str) -> Column:
     """Every match of a pattern as (start, kind_no, end, kind, secret), in code points."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -84,20 +130,10 @@ def _spans(text: Column, pattern: str, group: int, kind_no: int, kind: str, hint
 
     def located(found: Column) -> Column:
         # The text between matches gives each match its place.
-        between = F.transform(F.split(text, pattern, -1), F.length)
-        lengths = F.transform(found, F.length)
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-        starts = F.aggregate(
-            F.sequence(F.lit(0), F.size(found) - 1),
-            start,
-            lambda s, i: F.struct(
-                (s["at"] + F.get(between, i) + F.get(lengths, i)).alias("at"),
-                F.array_append(s["starts"], s["at"] + F.get(between, i)).alias("starts"),
-            ),
-            lambda s: s["starts"],
-        )
+        gaps = F.transform(F.split(text, pattern, -1), F.length)
+        starts = _starts(F.arrays_zip(gaps.alias("gap"), F.transform(found, F.length).alias("length")))
         return F.transform(
-            F.arrays_zip(starts.alias("start"), found.alias("found"), secrets.alias("secret")),
+            F.arrays_zip(F.slice(starts, 1, F.size(found)).alias("start"), found.alias("found"), secrets.alias("secret")),
             lambda x: F.struct(
                 x["start"].alias("start"),
                 F.lit(kind_no).alias("kind_no"),
@@ -133,15 +169,20 @@ def random_part(candidate: Column, window: int, least_bits: Column) -> Column:
     are computed anew.
     """
 
-    def slide(letters: Column) -> Column:
+    def slide(x: Column) -> Column:
+        letters = x["letters"]
+
         def step(s: Column, i: Column) -> Column:
-            left = F.get(letters, i - window)
             held = F.slice(letters, F.greatest(i - window, F.lit(0)) + 1, F.least(i, F.lit(window)))
+            return let(held, lambda held: moved(s, i, held))
+
+        def moved(s: Column, i: Column, held: Column) -> Column:
+            left = F.get(letters, i - window)
             gone = F.when(i >= window, _count(held, left)).otherwise(F.lit(0))
             entering = F.get(letters, i)
             there = _count(held, entering) - F.when((i >= window) & (left == entering), 1).otherwise(0)
             total = s["total"] - _c_log_c(gone) + _c_log_c(gone - 1) + _c_log_c(there + 1) - _c_log_c(there)
-            hot = (i + 1 >= window) & (F.log2(F.lit(float(window))) - total / window >= least_bits)
+            hot = (i + 1 >= window) & (F.log2(F.lit(float(window))) - total / window >= x["least_bits"])
             return F.struct(
                 total.alias("total"),
                 F.when(hot & s["first"].isNull(), i + 1 - window).otherwise(s["first"]).alias("first"),
@@ -153,7 +194,7 @@ def random_part(candidate: Column, window: int, least_bits: Column) -> Column:
         )
         return F.aggregate(F.sequence(F.lit(0), F.size(letters) - 1), empty, step)
 
-    found = let(F.split(candidate, ""), slide)
+    found = let(F.struct(F.split(candidate, "").alias("letters"), least_bits.alias("least_bits")), slide)
     return F.when(F.length(candidate) >= window, found)
 
 
@@ -215,10 +256,16 @@ def find_secrets(docs: DataFrame, text: str = "text", window: int = WINDOW) -> D
     known = [_known(whole, i, f) for i, f in enumerate(FORMATS)]
     out = docs.withColumn("known_secrets", F.sort_array(F.concat(*known)))
 
-    def apart(x: Column) -> Column:
-        return ~F.exists("known_secrets", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
+    def apart_from(kind_no: int, found: Column) -> Column:
+        # Matches of one format never overlap each other.
+        of_format = F.filter("known_secrets", lambda k: k["kind_no"] == kind_no)
+        ends = F.struct(of_format["start"].alias("start"), of_format["end"].alias("end"))
+        return let(ends, lambda spans: F.filter(found, lambda x: ~_meets(spans, x)))
 
-    out = out.withColumn("random_strings", F.filter(_random_strings(whole, window), apart))
+    random_strings = _random_strings(whole, window)
+    for i in range(len(FORMATS)):
+        random_strings = apart_from(i, random_strings)
+    out = out.withColumn("random_strings", random_strings)
 
     def placed(spans: str) -> Column:
         return F.transform(spans, lambda x: x.dropFields("secret"))

@@ -14,6 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.storage import written
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BAD = "label:bad"
 
@@ -52,32 +54,77 @@ def address_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(labels, F.transform(words, lambda x: F.concat(F.lit("path:"), F.lower(x)))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Association rules from tokens to the bad label: (rule_id, tokens, confidence, support).
+def _merged_tokens(known: DataFrame, least_bad: int) -> DataFrame:
+    """The tokens that may be part of a rule: (token, item, bad_share).
+
+    Tokens found on exactly the same pages get one item, as a rule can't tell
+    them apart: a path of thirty words that recurs as a whole is one item, not
+    a billion combinations.
+    """
+    sets = known.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
+    marks = [F.xxhash64("tokens").alias("mark_1"), F.xxhash64("tokens", F.lit(1)).alias("mark_2")]
+    held = sets.select("n", "n_bad", *marks, F.explode("tokens").alias("token")).groupBy("token")
+    pages = [F.bit_xor("mark_1").alias("mark_1"), F.bit_xor("mark_2").alias("mark_2")]
+    found = held.agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"), *pages).where(F.col("n_bad") >= least_bad)
+    item = F.concat_ws(":", "n", "n_bad", "mark_1", "mark_2")
+    return found.select("token", item.alias("item"), (F.col("n_bad") / F.col("n")).alias("bad_share"), "n_bad")
+
+
+def mine_rules(labelled: DataFrame, least_bad: int, min_confidence: float) -> DataFrame:
+    """Association rules from tokens to the bad label: (rule_id, tokens, confidence, n_bad).
 
     labelled has tokens (array of distinct strings) and bad (boolean); rows
-    without either are left out.  Support and confidence prune the rules, and
-    so bound their number: a token set held by fewer than min_support of the
-    rows is never kept.
+    without either are left out.  A rule needs least_bad bad pages (its
+    support, alike in tables of any size) and a share of min_confidence bad
+    ones among the pages that it fits.  Each element of a rule's tokens lists
+    tokens found on the same pages, of which an address needs one.
+
+    A token that makes a rule by itself takes no part in longer ones: they
+    would only fit addresses that it fits already.
     """
-    known = labelled.where("bad is not null and tokens is not null")
-    items = known.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = model.associationRules.where(F.col("consequent")[0] == BAD)
-    tokens = F.sort_array("antecedent").alias("tokens")
-    return rules.select(F.xxhash64(F.sort_array("antecedent")).alias("rule_id"), tokens, "confidence", "support")
+    known = labelled.where("bad is not null and tokens is not null").select("tokens", "bad")
+    merged = written(_merged_tokens(known, least_bad), "address-tokens")
+    single = F.col("bad_share") >= min_confidence
+    alone = merged.where(single).groupBy("item", F.col("bad_share").alias("confidence"), "n_bad")
+    alone = alone.agg(F.sort_array(F.collect_list("token")).alias("group"))
+    alone = alone.select(F.array("group").alias("tokens"), "confidence", "n_bad")
+
+    # Pages with the same tokens are looked up once, and each still counts.
+    parts = known.select("tokens").distinct().withColumn("token", F.explode("tokens"))
+    parts = parts.join(merged.where(~single).select("token", "item"), "token")
+    items = parts.groupBy("tokens").agg(F.collect_set("item").alias("items")).where("size(items) > 1")
+    basket = F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items"))
+    baskets = written(known.join(items, "tokens").select(basket.alias("items")), "address-items")
+    n = baskets.count()
+    if n < least_bad:
+        return _numbered(alone)
+    support = (least_bad - 0.5) / n
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.where((F.col("consequent")[0] == BAD) & (F.col("support") > support))
+    n_bad = F.round(F.col("support") * n).cast("bigint")
+    rules = rules.select(F.sort_array("antecedent").alias("rule"), "confidence", n_bad.alias("n_bad"))
+    groups = merged.where(~single).groupBy("item").agg(F.sort_array(F.collect_list("token")).alias("group"))
+    joint = rules.withColumn("item", F.explode("rule")).join(groups, "item")
+    joint = joint.groupBy("rule", "confidence", "n_bad").agg(F.sort_array(F.collect_list("group")).alias("tokens"))
+    return _numbered(alone.unionByName(joint.drop("rule")))
+
+
+def _numbered(rules: DataFrame) -> DataFrame:
+    return rules.select(F.xxhash64("tokens").alias("rule_id"), "tokens", "confidence", "n_bad")
 
 
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """For each distinct token set that has all tokens of a rule: (tokens, confidence), of its surest rule.
 
-    The index holds each rule under each of its tokens.  A rule fits where as
-    many of its tokens are found as it has.
+    The index holds each rule under each of its tokens.  A rule fits where one
+    token is found of each element that it has.
     """
     sets = addresses.select("tokens").distinct()
-    index = rules.select("rule_id", "confidence", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    index = rules.select("rule_id", "confidence", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "group"))
+    index = index.select("rule_id", "confidence", "n", "place", F.explode("group").alias("token"))
     found = sets.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
-    whole = found.groupBy("tokens", "rule_id", "confidence", "n").agg(F.count("*").alias("held")).where("held = n")
+    held = F.size(F.collect_set("place")).alias("held")
+    whole = found.groupBy("tokens", "rule_id", "confidence", "n").agg(held).where("held = n")
     return whole.groupBy("tokens").agg(F.max("confidence").alias("confidence"))
 
 
