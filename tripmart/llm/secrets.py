@@ -105,7 +105,10 @@ def _starts(steps: Column) -> Column:
 
 
 def _meets(spans: Column, x: Column) -> Column:
-    """Whether x overlaps one of the spans, which are in order and apart: a binary search for the last that begins before x ends."""
+    """Whether x overlaps one of the spans, which are in order and apart.
+
+    A binary search finds the last of them that begins before x ends.
+    """
 
     def halve(s: Column, _: Column) -> Column:
         middle = F.shiftright(s["low"] + s["high"], 1)
