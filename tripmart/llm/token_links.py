@@ -31,7 +31,8 @@ SPACE = "▁"
 # Letters of one block of documents and of the texts encoded at once, and words that a task remembers.
 BLOCK_LETTERS, AT_ONCE, REMEMBERED = 1 << 22, 1 << 19, 300_000
 # A word with the white space before it.  Between a letter and a space both tokenizers always cut.
-UNIT = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
+# A single space that ends a text stays with the last word, as the piece vocabulary can't encode it alone.
+UNIT = re.compile(r" \s*\S*(?:[^\S ]\s*\S*| \Z)*")
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -154,7 +155,7 @@ class _Block:
         self.links: list[np.ndarray] = []
         self.letters = 0
 
-    def add(self, keys: list[int | None], texts: list[str], aligner: Aligner) -> None:
+    def add(self, keys: list[str | None], texts: list[str], aligner: Aligner) -> None:
         sizes, links, groups = aligner.align(texts)
         digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
         self.columns.append((keys, *sizes, digests))
@@ -200,7 +201,7 @@ def index_links(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: bytes,
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner, block, number = Aligner(*files.value), _Block(), TaskContext.get().partitionId() << 32
         for batch in batches:
-            keys, texts = batch["key"].astype(object).where(batch["key"].notna(), None), batch["text"].fillna("")
+            keys, texts = batch["key"], batch["text"].fillna("")
             parts = np.cumsum(texts.map(len)) // AT_ONCE
             for at in parts.groupby(parts).groups.values():
                 block.add(keys[at].to_list(), texts[at].to_list(), aligner)
@@ -210,8 +211,9 @@ def index_links(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: bytes,
         if block.columns:
             yield pd.DataFrame([{"block": number} | block.lists()])
 
-    documents = "key array<long>, n_a array<long>, n_b array<long>, n_links array<long>, groups array<string>"
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    # Keys travel as text: beside a null, pandas would turn large numbers into rounded ones.
+    documents = "key array<string>, n_a array<long>, n_b array<long>, n_links array<long>, groups array<string>"
+    rows = docs.select(F.col(key).cast("long").cast("string").alias("key"), F.col(text).alias("text"))
     return rows.mapInPandas(run, f"block long, {documents}, {lists}")
 
 
@@ -265,7 +267,7 @@ def link_tokens(
     counts = written(pair_counts(index), "token-pairs")
     held = index.select(F.col("block").alias("of"), F.explode("pair").alias("pair")).join(counts.select("pair", "links", "best"), "pair")
     lists = index.select("block", "key", "n_a", "n_b", "n_links", "groups", "size", "place", "bits")
-    schema = "key long, n_a long, n_b long, n_links long, groups string, n_best long, count_sum long"
+    schema = "key string, n_a long, n_b long, n_links long, groups string, n_best long, count_sum long"
     scored = lists.groupBy("block").cogroup(held.groupBy("of")).applyInPandas(_scores, schema)
     names = {"key": key, "groups": "groups_sha256"}
-    return scored.withColumnsRenamed(names), counts.drop("pair")
+    return scored.withColumn("key", F.col("key").cast("long")).withColumnsRenamed(names), counts.drop("pair")
