@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,6 +25,8 @@ SPACE = "▁"
 BYTE_SCORE, NEVER = -1e4, -math.inf
 # Words whose encoding a task remembers, and their greatest length, to bound its memory.
 REMEMBERED, LONGEST = 200_000, 64
+# Texts that a task holds as numbers at once: a text has hundreds, and a batch thousands of texts.
+AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -123,29 +125,39 @@ class Decoder:
         return b"".join([parts.get(n, b"") for n in numbers.tolist()]).decode(errors="replace")[1:]
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in smaller arrays."""
+    for batch in batches:
+        for start in range(0, len(batch), AT_ONCE):
+            yield batch.slice(start, AT_ONCE)
+
+
 def encode(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
     """The piece numbers of each text: array<int>, empty for an empty text, null for null."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         known: dict[str, list[int]] = {}
-        for batch in texts:
+        for part in _parts(texts):
             if len(known) >= REMEMBERED:
                 known.clear()
-            found = [None if t is None else np.array(encoder.encode(t, known) if t else [], np.int32) for t in batch]
-            yield pd.Series(found, dtype=object)
+            found = [None if t is None else encoder.encode(t, known) if t else [] for t in part.to_pylist()]
+            yield pa.array(found, pa.list_(pa.int32()))
 
-    return F.pandas_udf(run, "array<int>")(text)
+    return F.arrow_udf(run, "array<int>")(text)
 
 
 def decode(spark: SparkSession, numbers: Column, vocabulary: Vocabulary) -> Column:
     """The text of each array of piece numbers; null for null."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    def run(arrays: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(shared.value)
-        for batch in arrays:
-            yield pd.Series([None if n is None else decoder.decode(n) for n in batch], dtype=object)
+        for part in _parts(arrays):
+            flat, sizes = part.flatten().fill_null(-1).to_numpy(), part.value_lengths().to_pylist()
+            stops = np.cumsum([n or 0 for n in sizes]).tolist()
+            texts = [None if n is None else decoder.decode(flat[end - n : end]) for n, end in zip(sizes, stops)]
+            yield pa.array(texts, pa.string())
 
-    return F.pandas_udf(run, "string")(numbers)
+    return F.arrow_udf(run, "string")(numbers)
